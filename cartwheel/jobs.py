@@ -12,10 +12,16 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cartwheel.plans import insights, reports
+from cartwheel.plans import audits, build, insights, reports
 from cartwheel.plans.models import ModelSet
-from cartwheel.sources.lines import read_line_table
+from cartwheel.sinks import bronze, ledger, loader, state
+from cartwheel.sinks.loader import load_dataset, rows_of_run
+from cartwheel.sources.conform import bronze_from_lines
+from cartwheel.sources.datasets import PROFILES, SESSIONS
+from cartwheel.sources.lines import dataset_lines, read_line_table
+from cartwheel.workspace import new_run_dir
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -247,3 +253,120 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_product_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.approx_product_reach(int_session_cart_items(spark, data_dir))
+
+
+# Landing folder, load and conform audits.
+
+def _lines_by_dataset(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {SESSIONS.name: session_lines(spark, data_dir), PROFILES.name: profile_lines(spark, data_dir)}
+
+
+def list_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.list_source_files(landing_files(spark, data_dir))
+
+
+def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.pending_files(landing_files(spark, data_dir), ingestion_runs(spark, data_dir))
+
+
+def quarantine_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.quarantine_bad_files(_lines_by_dataset(spark, data_dir))
+
+
+def bronze_rows_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = _lines_by_dataset(spark, data_dir)
+    return audits.bronze_rows_per_file(
+        {spec.name: bronze_from_lines(lines[spec.name], spec) for spec in (SESSIONS, PROFILES)}
+    )
+
+
+def conform_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.conform_cast_failures(_lines_by_dataset(spark, data_dir))
+
+
+def cdc_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.cdc_event_audit(_lines_by_dataset(spark, data_dir))
+
+
+# Loads into a fresh run folder, starting from the feed's load ledger.
+
+def _seeded_run(spark: SparkSession, data_dir: str, label: str) -> str:
+    root = new_run_dir(spark, label)
+    ledger.seed(spark, root, ingestion_runs(spark, data_dir))
+    return root
+
+
+def ingest_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incremental load of session files not yet COMPLETED; returns the rows loaded."""
+    root = _seeded_run(spark, data_dir, "ingest-sessions")
+    result = load_dataset(spark, session_lines(spark, data_dir), SESSIONS, root)
+    return rows_of_run(spark, root, SESSIONS, result.run)
+
+
+def ingest_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incremental load of profile files not yet COMPLETED; returns the rows loaded."""
+    root = _seeded_run(spark, data_dir, "ingest-profiles")
+    result = load_dataset(spark, profile_lines(spark, data_dir), PROFILES, root)
+    return rows_of_run(spark, root, PROFILES, result.run)
+
+
+def run_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load sessions, then profiles; returns the ledger afterwards.  Rejected
+    files are reported in the ledger as FAILED rather than raised here."""
+    root = _seeded_run(spark, data_dir, "ingestion")
+    loader.run_ingestion(spark, _lines_by_dataset(spark, data_dir), root, raise_on_failure=False)
+    return ledger.current(spark, root)
+
+
+def ingest_full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forget the ledger and reload every session file; returns the whole bronze table."""
+    root = _seeded_run(spark, data_dir, "full-reload")
+    load_dataset(spark, session_lines(spark, data_dir), SESSIONS, root, full_reload=True)
+    return bronze.read_completed(spark, root, SESSIONS)
+
+
+# Transform: models written as tables, and the data checks.
+
+def _built(spark: SparkSession, data_dir: str):
+    m = models(spark, data_dir)
+    target = new_run_dir(spark, "models")
+    return build.build_all_models(spark, m.bronze_sessions, m.bronze_profiles, target)
+
+
+def build_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the ten models as tables and run the checks; returns row counts."""
+    counts, _ = _built(spark, data_dir)
+    return counts
+
+
+def data_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fourteen declared data tests on freshly built models."""
+    _, checks = _built(spark, data_dir)
+    return checks
+
+
+# Incremental upserts of current-state tables.
+
+def _completed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    runs = ingestion_runs(spark, data_dir)
+    return runs.where(F.col("status") == ledger.COMPLETED).select(F.col("filename").alias("source_file"))
+
+
+def merge_session_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session state built from COMPLETED files, then upserted with the rest."""
+    root = new_run_dir(spark, "session-state")
+    lines = dataset_lines(session_lines(spark, data_dir), SESSIONS)
+    table = state.merge_new_files(
+        spark, lines, _completed_files(spark, data_dir), SESSIONS, state.SESSION_STATE, f"{root}/state"
+    )
+    return table.read()
+
+
+def merge_profile_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile state built from COMPLETED files, then upserted with the rest."""
+    root = new_run_dir(spark, "profile-state")
+    lines = dataset_lines(profile_lines(spark, data_dir), PROFILES)
+    table = state.merge_new_files(
+        spark, lines, _completed_files(spark, data_dir), PROFILES, state.PROFILE_STATE, f"{root}/state"
+    )
+    return table.read()

@@ -28,3 +28,20 @@ def top_n_per_group(
     """
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
+
+
+def global_row_number(df: DataFrame, order: Sequence[str], out: str = "row_number") -> DataFrame:
+    """1-based position of each row in the total order ``order`` (ascending,
+    NULLs first), computed without gathering the data into one task.
+
+    Rows are range-partitioned and numbered inside each partition; each
+    partition's offset is the sum of the sizes of the partitions before it,
+    from a table with one row per partition.
+    """
+    ranged = df.repartitionByRange(*[F.col(c) for c in order]).withColumn("_pid", F.spark_partition_id())
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
+    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_pid", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    numbered = local.join(F.broadcast(offsets), "_pid")
+    return numbered.withColumn(out, F.col("_local") + F.col("_offset")).drop("_pid", "_local", "_offset")
