@@ -35,13 +35,17 @@ def safe_divide(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator, denominator)
 
 
-def round_cents(x: Column) -> Column:
-    """Round a double to two decimals, half away from zero, on its binary value.
-
-    ``round(x * 100) / 100`` keeps ``1.005`` (stored as 1.00499...) at 1.0, which
-    is what plain decimal rounding of the printed value would not do.
+def average_to_cents(total: Column, count: Column) -> Column:
+    """``total / count`` rounded to cents, half away from zero.
+
+    The total is a sum of doubles, so it carries summation noise in its last
+    bits (1921.47 may arrive as 1921.4699999999998).  Dividing in decimal
+    arithmetic after rounding the total to micro-units decides half-cent ties on
+    the true value, whatever order the sum was taken in.  NULL when either side
+    is NULL or the count is 0.
     """
-    return F.round(x * F.lit(100.0)) / F.lit(100.0)
+    quotient = F.try_divide(total.cast("decimal(38,6)"), count.cast("decimal(20,0)"))
+    return F.round(quotient, 2).cast("double")
 
 
 def zero_fill(c: Column) -> Column:

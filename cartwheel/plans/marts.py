@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions.exprs import line_revenue, order_year, round_cents, safe_divide, zero_fill
+from cartwheel.functions.exprs import average_to_cents, line_revenue, order_year, safe_divide, zero_fill
 from cartwheel.plans.intermediate import PRODUCT_COLUMNS, active_offer_count, cart_lines, cart_totals
 
 CUSTOMER_SUMMARY_COLUMNS = (
@@ -141,7 +141,7 @@ def channel_sales_summary(stg_sessions: DataFrame) -> DataFrame:
         F.sum("_t.quantity").cast("bigint").alias("total_quantity_sold"),
         F.sum("_t.revenue").alias("total_revenue"),
     )
-    aov = round_cents(safe_divide(F.col("total_revenue"), F.col("total_sessions").cast("double")))
+    aov = average_to_cents(F.col("total_revenue"), F.col("total_sessions"))
     return out.withColumn("average_order_value", aov).select(*CHANNEL_SALES_COLUMNS)
 
 
