@@ -41,12 +41,14 @@ def write_model(df: DataFrame, target: str, name: str) -> None:
     if name in PARTITIONED_BY_YEAR:
         writer = writer.partitionBy("order_year")
     writer.parquet(model_path(target, name))
+    df.limit(0).write.mode("overwrite").parquet(f"{target}/schemas/{name}")
 
 
 def read_model(spark: SparkSession, target: str, name: str, columns: tuple[str, ...] | None = None) -> DataFrame:
-    df = spark.read.parquet(model_path(target, name))
-    if name in PARTITIONED_BY_YEAR:
-        df = df.withColumn("order_year", F.col("order_year").cast("bigint"))
+    """A written model.  Its schema is stored beside it, so an empty model
+    (a partitioned table with no files) still reads with its columns."""
+    schema = spark.read.parquet(f"{target}/schemas/{name}").schema
+    df = spark.read.schema(schema).parquet(model_path(target, name))
     return df.select(*columns) if columns else df
 
 
