@@ -32,9 +32,16 @@ def json_entries(doc: Column) -> Column:
     return F.from_json(doc, T.MapType(T.StringType(), T.StringType()))
 
 
+# Explicit parser options.  Spark rewrites a field read from an option-less
+# ``from_json`` into its own single-field parse; with options the object is
+# parsed once and all its fields are read from that one result.
+PARSE_OPTIONS = {"mode": "PERMISSIVE"}
+
+
 def json_fields(doc: Column, *fields: str) -> Column:
-    """Struct of the named keys of a JSON object, each as text (exact key case)."""
-    return F.from_json(doc, text_struct(*fields))
+    """Struct of the named keys of a JSON object, each as text (exact key case);
+    NULL when the document is not an object."""
+    return F.from_json(doc, text_struct(*fields), PARSE_OPTIONS)
 
 
 # Keys of a session's attributes object.

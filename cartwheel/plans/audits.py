@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.exprs import is_delete_event
 from cartwheel.operators.ranking import global_row_number
-from cartwheel.sources.conform import conformed_columns, file_status, good_lines, parse_lines
+from cartwheel.sources.conform import conformed_columns, file_status, good_lines, validate_lines
 from cartwheel.sources.datasets import DATASETS, DatasetSpec
 from cartwheel.sources.lines import dataset_lines, is_dataset_file
 
@@ -70,7 +70,7 @@ def quarantine_bad_files(lines_by_dataset: dict[str, DataFrame]) -> DataFrame:
     for spec in DATASETS:
         if spec.name not in lines_by_dataset:
             continue
-        status = file_status(parse_lines(dataset_lines(lines_by_dataset[spec.name], spec), spec))
+        status = file_status(validate_lines(dataset_lines(lines_by_dataset[spec.name], spec)))
         frames.append(
             status.where(F.col("bad_lines") > 0).select(
                 F.lit(spec.name).alias("dataset"),
@@ -95,7 +95,7 @@ def bronze_rows_per_file(bronze_by_dataset: dict[str, DataFrame]) -> DataFrame:
 
 
 def _cast_failures(lines: DataFrame, spec: DatasetSpec) -> DataFrame:
-    good = good_lines(parse_lines(dataset_lines(lines, spec), spec))
+    good = good_lines(dataset_lines(lines, spec), spec)
     typed = good.select("raw", *conformed_columns(spec, "raw"))
     aggs = []
     for c in spec.column_names:
@@ -122,7 +122,7 @@ def conform_cast_failures(lines_by_dataset: dict[str, DataFrame]) -> DataFrame:
 
 
 def _event_audit(lines: DataFrame, spec: DatasetSpec) -> DataFrame:
-    good = good_lines(parse_lines(dataset_lines(lines, spec), spec))
+    good = good_lines(dataset_lines(lines, spec), spec)
     conformed = dict(zip(spec.column_names, conformed_columns(spec, "raw")))
     ev = good.select(
         "source_file",

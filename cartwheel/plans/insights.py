@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.exprs import DEFAULT_STATUS, DEFAULT_YEAR, in_slice, line_revenue, order_year, safe_divide
 from cartwheel.operators.ranking import top_k, top_n_per_group
-from cartwheel.plans.intermediate import cart_lines, cart_totals
+from cartwheel.plans.intermediate import cart_totals
 from cartwheel.plans.marts import sessions_with_totals
 from cartwheel.plans.reports import slice_mart
 
@@ -157,7 +157,7 @@ def promotion_effect(stg_sessions: DataFrame, year: int = DEFAULT_YEAR, status:
     s = stg_sessions.select(
         "session_id", "discounts",
         order_year(F.col("created_at")).alias("order_year"), "order_status",
-        F.coalesce(cart_totals(cart_lines(F.col("cartitems")))["revenue"], F.lit(0.0)).alias("_session_revenue"),
+        F.coalesce(cart_totals(F.col("cartitems"))["revenue"], F.lit(0.0)).alias("_session_revenue"),
     ).where(in_slice(F.col("order_year"), F.col("order_status"), year, status) & F.col("discounts").isNotNull())
     entries = s.select("session_id", "_session_revenue", F.explode(json_entries(F.col("discounts"))).alias("discount_name", "_v"))
     per_session = entries.groupBy("discount_name", "session_id").agg(
@@ -252,24 +252,28 @@ def approx_channel_reach(stg_sessions: DataFrame, rsd: float = 0.01) -> DataFram
     """Estimated distinct customers and sessions per year and channel (sessions
     with a channel and a cart line), with HyperLogLog++ sketches that merge
     map-side: each task ships one fixed-size sketch per group."""
-    s = sessions_with_totals(stg_sessions).where(F.col("channel").isNotNull() & (F.col("_t.n_lines") > 0))
-    return s.groupBy("order_year", "channel").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("est_customers"),
-        F.approx_count_distinct("session_id", rsd).cast("double").alias("est_sessions"),
+    s = sessions_with_totals(stg_sessions.where(F.col("channel").isNotNull()))
+    has_lines = F.col("_t.n_lines") > 0
+    out = s.groupBy("order_year", "channel").agg(
+        F.count_if(has_lines).alias("_n"),
+        F.approx_count_distinct(F.when(has_lines, F.col("customer_id")), rsd).cast("double").alias("est_customers"),
+        F.approx_count_distinct(F.when(has_lines, F.col("session_id")), rsd).cast("double").alias("est_sessions"),
     )
+    return out.where(F.col("_n") > 0).drop("_n")
 
 
 def approx_order_value_quantiles(stg_sessions: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of session order value per year
     and channel, from mergeable quantile sketches (no group is sorted whole)."""
-    s = sessions_with_totals(stg_sessions).where(
-        F.col("channel").isNotNull() & (F.col("_t.n_lines") > 0) & F.col("_t.revenue").isNotNull()
-    )
+    s = sessions_with_totals(stg_sessions.where(F.col("channel").isNotNull()))
+    value = F.when(F.col("_t.n_lines") > 0, F.col("_t.revenue"))
     out = s.groupBy("order_year", "channel").agg(
-        F.count(F.lit(1)).alias("sessions"),
-        F.percentile_approx(F.col("_t.revenue"), [0.5, 0.9], accuracy).alias("_p"),
+        F.count(value).alias("sessions"),
+        F.percentile_approx(value, [0.5, 0.9], accuracy).alias("_p"),
+    )
+    return out.where(F.col("sessions") > 0).select(
+        "order_year", "channel", "sessions", F.col("_p")[0].alias("p50"), F.col("_p")[1].alias("p90")
     )
-    return out.select("order_year", "channel", "sessions", F.col("_p")[0].alias("p50"), F.col("_p")[1].alias("p90"))
 
 
 def approx_product_reach(cart_items: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -28,51 +28,56 @@ DISCOUNT_COLUMNS = (
 OFFER_COLUMNS = ("customer_id", "cdc_updated_at", "active_offer")
 
 
-def _cart_line(element: Column) -> Column:
-    """One cart element (JSON text) to a typed line struct; a non-object element
-    gives a struct of NULLs."""
-    line = json_fields(element, *CART_LINE_KEYS)
-    product = json_fields(line["attributes"], *PRODUCT_ATTRIBUTE_KEYS)
-    return F.struct(
-        line["sku"].alias("sku"),
-        product["ProductName"].alias("product_name"),
-        product["BrandName"].alias("brand_name"),
-        product["Category"].alias("category"),
-        product["Department"].alias("department"),
-        product["ProductType"].alias("product_type"),
-        product["CountryState"].alias("country_state"),
-        to_integer(line["quantity"], "int").alias("quantity"),
-        to_integer(line["remainingQuantity"], "int").alias("remaining_quantity"),
-        to_integer(line["returnedQuantity"], "int").alias("returned_quantity"),
-        to_double(line["price"]).alias("unit_price"),
-        to_integer(line["position"], "int").alias("line_position"),
-    )
-
-
 def cart_lines(cartitems: Column) -> Column:
     """Typed cart lines of a session's ``cartitems`` JSON; NULL when it is not an
-    array.  Each element is parsed on its own, so one odd element never blanks
-    the others."""
-    return F.transform(json_elements(cartitems), _cart_line)
-
-
-def cart_totals(lines: Column) -> Column:
-    """Per-session totals of typed cart lines, computed in the row (no shuffle):
+    array.
+
+    Each element is parsed on its own (one odd element never blanks the
+    others), once; its product attributes object is parsed once more; the two
+    are then zipped into one typed struct per line."""
+    lines = F.transform(json_elements(cartitems), lambda x: json_fields(x, *CART_LINE_KEYS))
+    products = F.transform(lines, lambda y: json_fields(y["attributes"], *PRODUCT_ATTRIBUTE_KEYS))
+
+    def typed(line: Column, product: Column) -> Column:
+        return F.struct(
+            line["sku"].alias("sku"),
+            product["ProductName"].alias("product_name"),
+            product["BrandName"].alias("brand_name"),
+            product["Category"].alias("category"),
+            product["Department"].alias("department"),
+            product["ProductType"].alias("product_type"),
+            product["CountryState"].alias("country_state"),
+            to_integer(line["quantity"], "int").alias("quantity"),
+            to_integer(line["remainingQuantity"], "int").alias("remaining_quantity"),
+            to_integer(line["returnedQuantity"], "int").alias("returned_quantity"),
+            to_double(line["price"]).alias("unit_price"),
+            to_integer(line["position"], "int").alias("line_position"),
+        )
+
+    return F.zip_with(lines, products, typed)
+
+
+def cart_totals(cartitems: Column) -> Column:
+    """Per-session totals of a ``cartitems`` JSON, computed in the row (no
+    shuffle) from a parse of each element's quantity and price only:
     ``n_lines``; ``quantity`` and ``revenue`` sum the non-NULL values (NULL when
-    there are none)."""
+    there are none).  Casts are those of the cart-line model."""
+    parsed = F.transform(json_elements(cartitems), lambda x: json_fields(x, "quantity", "price"))
+    typed = F.transform(
+        parsed, lambda e: F.struct(to_integer(e["quantity"], "int").alias("q"), to_double(e["price"]).alias("p"))
+    )
+    amounts = F.transform(typed, lambda a: F.struct(a["q"].alias("q"), line_revenue(a["q"], a["p"]).alias("r")))
     qty = F.aggregate(
-        lines,
+        amounts,
         F.lit(None).cast("bigint"),
-        lambda acc, x: F.when(x["quantity"].isNull(), acc).otherwise(F.coalesce(acc, F.lit(0).cast("bigint")) + x["quantity"]),
+        lambda acc, a: F.when(a["q"].isNull(), acc).otherwise(F.coalesce(acc, F.lit(0).cast("bigint")) + a["q"]),
     )
     rev = F.aggregate(
-        lines,
+        amounts,
         F.lit(None).cast("double"),
-        lambda acc, x: F.when(line_revenue(x["quantity"], x["unit_price"]).isNull(), acc).otherwise(
-            F.coalesce(acc, F.lit(0.0)) + line_revenue(x["quantity"], x["unit_price"])
-        ),
+        lambda acc, a: F.when(a["r"].isNull(), acc).otherwise(F.coalesce(acc, F.lit(0.0)) + a["r"]),
     )
-    n = F.when(lines.isNull(), F.lit(0)).otherwise(F.size(lines))
+    n = F.when(amounts.isNull(), F.lit(0)).otherwise(F.size(amounts))
     return F.struct(n.cast("bigint").alias("n_lines"), qty.alias("quantity"), rev.alias("revenue"))
 
 

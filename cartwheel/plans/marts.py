@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.exprs import average_to_cents, line_revenue, order_year, safe_divide, zero_fill
-from cartwheel.plans.intermediate import PRODUCT_COLUMNS, active_offer_count, cart_lines, cart_totals
+from cartwheel.plans.intermediate import PRODUCT_COLUMNS, active_offer_count, cart_totals
 
 CUSTOMER_SUMMARY_COLUMNS = (
     "customer_id", "order_year", "order_status", "loyalty_tier", "preferred_store_id",
@@ -44,7 +44,7 @@ def sessions_with_totals(stg_sessions: DataFrame) -> DataFrame:
     return stg_sessions.select(
         "*",
         order_year(F.col("created_at")).alias("order_year"),
-        cart_totals(cart_lines(F.col("cartitems"))).alias("_t"),
+        cart_totals(F.col("cartitems")).alias("_t"),
     )
 
 
@@ -132,17 +132,18 @@ def channel_sales_summary(stg_sessions: DataFrame) -> DataFrame:
     Only sessions with a channel and at least one cart line count.  Cart totals
     are computed inside each session row, so the cart lines are never joined
     back to their sessions."""
-    s = sessions_with_totals(stg_sessions).where(
-        F.col("channel").isNotNull() & (F.col("_t.n_lines") > 0)
-    )
+    s = sessions_with_totals(stg_sessions.where(F.col("channel").isNotNull()))
+    # Sessions without cart lines are left out inside the aggregate rather than
+    # by a filter, which would evaluate the in-row cart totals a second time.
+    has_lines = F.col("_t.n_lines") > 0
     out = s.groupBy("order_year", "channel", "order_status").agg(
-        F.count(F.lit(1)).alias("total_sessions"),
-        F.count_distinct("customer_id").alias("unique_customers"),
+        F.count_if(has_lines).alias("total_sessions"),
+        F.count_distinct(F.when(has_lines, F.col("customer_id"))).alias("unique_customers"),
         F.sum("_t.quantity").cast("bigint").alias("total_quantity_sold"),
         F.sum("_t.revenue").alias("total_revenue"),
     )
     aov = average_to_cents(F.col("total_revenue"), F.col("total_sessions"))
-    return out.withColumn("average_order_value", aov).select(*CHANNEL_SALES_COLUMNS)
+    return out.where(F.col("total_sessions") > 0).withColumn("average_order_value", aov).select(*CHANNEL_SALES_COLUMNS)
 
 
 def discount_summary(discounts: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """The conform step: export lines to typed bronze events.
 
-A line is parsed once, with every declared top-level key read as text.  A line
-that is not one JSON object (cut short, a bare value, an array, blank) is bad,
-and a file holding any bad line is rejected whole.  Lines of good files are cast
+Each line is checked for JSON syntax, and the declared top-level keys of lines
+in good files are read once, as text.  A line that is not one JSON object (cut
+short, a bare value, an array, blank) is bad, and a file holding any bad line is
+rejected whole.  Lines of good files are cast
 to the declared types; unknown keys are dropped and no line is lost to a cast.
 """
 
@@ -17,42 +18,68 @@ from cartwheel.sources.datasets import DatasetSpec
 
 CORRUPT = "_corrupt_record"
 
+# Validation parse: only the corrupt-record column, so the parser checks the
+# line's syntax without building any value.
+_VALIDATION_SCHEMA = T.StructType([T.StructField(CORRUPT, T.StringType())])
+_VALIDATION_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+
+
+def validate_lines(lines: DataFrame) -> DataFrame:
+    """Adds ``bad``: the line is not exactly one JSON object."""
+    check = F.from_json(F.col("line"), _VALIDATION_SCHEMA, _VALIDATION_OPTIONS)
+    return lines.withColumn("bad", check.isNull() | check[CORRUPT].isNotNull())
+
+
+def extract_keys(lines: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """Adds ``raw``: the declared top-level keys of each line as text (exact key
+    case; absent or JSON null gives NULL; nested values keep their JSON text).
+
+    ``json_tuple`` reads each line once.  Being a generator, it also keeps the
+    optimizer from copying the parse into filters pushed below it.
+    """
+    cols = spec.column_names
+    keys = [f"_k{i}" for i in range(len(cols))]
+    extracted = lines.select("*", F.json_tuple(F.col("line"), *cols).alias(*keys))
+    raw = F.struct(*[F.col(k).alias(c) for k, c in zip(keys, cols)])
+    return extracted.select(*lines.columns, raw.alias("raw"))
+
 
 def parse_lines(lines: DataFrame, spec: DatasetSpec) -> DataFrame:
-    """Parse each line: adds ``raw`` (declared keys as text) and ``bad``."""
-    schema = T.StructType(spec.raw_schema().fields + [T.StructField(CORRUPT, T.StringType())])
-    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
-    raw = F.from_json(F.col("line"), schema, options)
-    parsed = lines.withColumn("raw", raw)
-    bad = F.col("raw").isNull() | F.col(f"raw.{CORRUPT}").isNotNull()
-    return parsed.withColumn("bad", bad)
+    """Validate and extract each line: adds ``bad`` and ``raw``."""
+    return extract_keys(validate_lines(lines), spec)
 
 
-def file_status(parsed: DataFrame) -> DataFrame:
+def file_status(validated: DataFrame) -> DataFrame:
     """Per file: ``lines``, ``bad_lines`` and ``first_bad_line``."""
-    return parsed.groupBy("source_file").agg(
+    return validated.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if("bad").alias("bad_lines"),
         F.min(F.when(F.col("bad"), F.col("line_no"))).alias("first_bad_line"),
     )
 
 
-def bad_files(parsed: DataFrame) -> DataFrame:
+def bad_files(validated: DataFrame) -> DataFrame:
     """Names of files holding at least one bad line.
 
     Grouping is by file, so only one small row per file crosses the shuffle.
     """
-    return parsed.where("bad").select("source_file").distinct()
+    return validated.where("bad").select("source_file").distinct()
 
 
-def good_lines(parsed: DataFrame) -> DataFrame:
-    """Parsed lines of files with no bad line.
+def without_bad_files(rows: DataFrame, validated: DataFrame) -> DataFrame:
+    """``rows`` of files with no bad line.
 
     The anti join against the (small) set of bad files is broadcast by adaptive
     execution when that set is below the broadcast threshold, and falls back to a
     sort-merge join when it is not.
     """
-    return parsed.join(bad_files(parsed), "source_file", "left_anti")
+    return rows.join(bad_files(validated), "source_file", "left_anti")
+
+
+def good_lines(lines: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """Lines of files with no bad line, with their keys extracted (``raw``).
+    Bad files are removed before extraction, so only good lines are parsed."""
+    return extract_keys(without_bad_files(lines, validate_lines(lines)), spec)
 
 
 def conformed_columns(spec: DatasetSpec, raw: str = "raw") -> list[Column]:
@@ -73,4 +100,4 @@ def bronze_from_lines(lines: DataFrame, spec: DatasetSpec, ingestion_timestamp:
     """Bronze rows of every good file among ``lines`` (no ledger involved)."""
     from cartwheel.sources.lines import dataset_lines
 
-    return to_bronze(good_lines(parse_lines(dataset_lines(lines, spec), spec)), spec, ingestion_timestamp)
+    return to_bronze(good_lines(dataset_lines(lines, spec), spec), spec, ingestion_timestamp)

@@ -15,9 +15,23 @@ from cartwheel.sources.datasets import DatasetSpec
 LINE_COLUMNS = ("source_file", "line_no", "line")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give parsing at least one task per core.
+
+    JSON parsing is the heaviest step and runs where the lines are read.  A
+    line table stored as a few large row groups yields fewer read tasks than
+    cores; only then are the lines spread round-robin.  A large table already
+    has many splits and is left as it is (no extra shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table of export lines: ``source_file, line_no, line``."""
-    return spark.read.parquet(path).select(*LINE_COLUMNS)
+    return spread(spark.read.parquet(path).select(*LINE_COLUMNS))
 
 
 def is_dataset_file(path: Column, spec: DatasetSpec) -> Column:

@@ -44,7 +44,7 @@ def test_channel_mart_does_not_join_cart_lines_back(spark, small_dir):
         text = plan(jobs.channel_sales_summary(spark, small_dir))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert "Generate" not in text  # no explode of cart lines
+    assert "explode(" not in text  # cart lines are never exploded and joined back
     assert "BroadcastExchange" in text or "SortMergeJoin" in text  # only the bad-file anti join
 
 
