@@ -100,19 +100,15 @@ def _cast_failures(lines: DataFrame, spec: DatasetSpec) -> DataFrame:
     aggs = []
     for c in spec.column_names:
         present = F.col(f"raw.{c}").isNotNull()
-        aggs.append(F.count_if(present).alias(f"p_{c}"))
-        aggs.append(F.count_if(present & F.col(c).isNull()).alias(f"f_{c}"))
+        aggs.append(F.struct(F.count_if(present).alias("present"), F.count_if(present & F.col(c).isNull()).alias("failed")).alias(c))
     row = typed.agg(*aggs)
-    per_column = [
-        row.select(
-            F.lit(spec.name).alias("dataset"),
-            F.lit(c).alias("column_name"),
-            F.col(f"p_{c}").cast("bigint").alias("present"),
-            F.col(f"f_{c}").cast("bigint").alias("failed"),
-        )
-        for c in spec.column_names
-    ]
-    return _union(per_column)
+    long = row.unpivot([], spec.column_names, "column_name", "v")
+    return long.select(
+        F.lit(spec.name).alias("dataset"),
+        "column_name",
+        F.col("v.present").cast("bigint").alias("present"),
+        F.col("v.failed").cast("bigint").alias("failed"),
+    )
 
 
 def conform_cast_failures(lines_by_dataset: dict[str, DataFrame]) -> DataFrame:

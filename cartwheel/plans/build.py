@@ -9,8 +9,11 @@ are written partitioned by ``order_year`` so that report slices prune files.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartwheel.operators.checks import not_null_failures, union_all, unique_failures, with_passed
 from cartwheel.plans import intermediate, marts, staging
@@ -36,18 +39,33 @@ def model_path(target: str, name: str) -> str:
     return f"{target}/{name}"
 
 
-def write_model(df: DataFrame, target: str, name: str) -> None:
+def write_model(df: DataFrame, target: str, name: str) -> DataFrame:
+    """Write one model (fully replaced) and return it read back from its table."""
     writer = df.write.mode("overwrite")
     if name in PARTITIONED_BY_YEAR:
         writer = writer.partitionBy("order_year")
     writer.parquet(model_path(target, name))
-    df.limit(0).write.mode("overwrite").parquet(f"{target}/schemas/{name}")
-
-
-def read_model(spark: SparkSession, target: str, name: str, columns: tuple[str, ...] | None = None) -> DataFrame:
-    """A written model.  Its schema is stored beside it, so an empty model
-    (a partitioned table with no files) still reads with its columns."""
-    schema = spark.read.parquet(f"{target}/schemas/{name}").schema
+    return read_model(df.sparkSession, target, name, schema=df.schema)
+
+
+def write_schemas(spark: SparkSession, target: str, schemas: dict[str, T.StructType]) -> None:
+    """Record every model's schema in one small table, so that an empty model
+    (a partitioned table with no files) still reads with its columns later."""
+    rows = [(name, schema.json()) for name, schema in schemas.items()]
+    spark.createDataFrame(rows, "model string, schema string").coalesce(1).write.mode("overwrite").parquet(f"{target}/schemas")
+
+
+def read_model(
+    spark: SparkSession,
+    target: str,
+    name: str,
+    columns: tuple[str, ...] | None = None,
+    schema: T.StructType | None = None,
+) -> DataFrame:
+    """A written model, read with its recorded schema."""
+    if schema is None:
+        stored = spark.read.parquet(f"{target}/schemas").where(F.col("model") == name).select("schema").collect()
+        schema = T.StructType.fromJson(json.loads(stored[0][0]))
     df = spark.read.schema(schema).parquet(model_path(target, name))
     return df.select(*columns) if columns else df
 
@@ -68,28 +86,31 @@ _COLUMNS = {
 
 def load_models(spark: SparkSession, target: str) -> dict[str, DataFrame]:
     """The built models, read from their tables, columns in model order."""
-    return {name: read_model(spark, target, name, _COLUMNS[name]) for name in MODEL_NAMES}
+    schemas = {r.model: T.StructType.fromJson(json.loads(r.schema)) for r in spark.read.parquet(f"{target}/schemas").collect()}
+    return {name: read_model(spark, target, name, _COLUMNS[name], schemas[name]) for name in MODEL_NAMES}
 
 
 def build_models(spark: SparkSession, bronze_sessions: DataFrame, bronze_profiles: DataFrame, target: str) -> dict[str, DataFrame]:
-    """Write all ten models under ``target``, each fully replaced, layer by layer."""
-    write_model(staging.stg_customer_sessions(bronze_sessions), target, "stg_customer_sessions")
-    write_model(staging.stg_profiles(bronze_profiles), target, "stg_profiles")
-    sessions = read_model(spark, target, "stg_customer_sessions", staging.SESSION_COLUMNS)
-    profiles = read_model(spark, target, "stg_profiles", staging.PROFILE_COLUMNS)
-
-    write_model(intermediate.int_session_cart_items(sessions), target, "int_session_cart_items")
-    write_model(intermediate.int_session_discounts(sessions), target, "int_session_discounts")
-    write_model(intermediate.int_customer_active_offers(profiles), target, "int_customer_active_offers")
-    cart = read_model(spark, target, "int_session_cart_items", intermediate.CART_ITEM_COLUMNS)
-    discounts = read_model(spark, target, "int_session_discounts", intermediate.DISCOUNT_COLUMNS)
-
-    write_model(marts.customer_summary(profiles, sessions), target, "customer_summary")
-    write_model(marts.customer_product_summary(cart), target, "customer_product_summary")
-    write_model(marts.product_sales_summary(cart), target, "product_sales_summary")
-    write_model(marts.channel_sales_summary(sessions), target, "channel_sales_summary")
-    write_model(marts.discount_summary(discounts), target, "discount_summary")
-    return load_models(spark, target)
+    """Write all ten models under ``target``, each fully replaced, layer by
+    layer; returns them read back from their tables."""
+    built: dict[str, DataFrame] = {}
+
+    def write(name: str, df: DataFrame) -> DataFrame:
+        built[name] = write_model(df.select(*_COLUMNS[name]), target, name)
+        return built[name]
+
+    sessions = write("stg_customer_sessions", staging.stg_customer_sessions(bronze_sessions))
+    profiles = write("stg_profiles", staging.stg_profiles(bronze_profiles))
+    cart = write("int_session_cart_items", intermediate.int_session_cart_items(sessions))
+    discounts = write("int_session_discounts", intermediate.int_session_discounts(sessions))
+    write("int_customer_active_offers", intermediate.int_customer_active_offers(profiles))
+    write("customer_summary", marts.customer_summary(profiles, sessions))
+    write("customer_product_summary", marts.customer_product_summary(cart))
+    write("product_sales_summary", marts.product_sales_summary(cart))
+    write("channel_sales_summary", marts.channel_sales_summary(sessions))
+    write("discount_summary", marts.discount_summary(discounts))
+    write_schemas(spark, target, {name: df.schema for name, df in built.items()})
+    return {name: built[name].select(*_COLUMNS[name]) for name in MODEL_NAMES}
 
 
 def model_row_counts(built: dict[str, DataFrame]) -> DataFrame:

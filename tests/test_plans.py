@@ -50,8 +50,7 @@ def test_channel_mart_does_not_join_cart_lines_back(spark, small_dir):
 
 def test_sliced_report_prunes_year_partitions(spark, small_dir, scratch_dir):
     m = ModelSet.from_lines(jobs.session_lines(spark, small_dir), jobs.profile_lines(spark, small_dir))
-    build.write_model(m.product_sales_summary, scratch_dir, "product_sales_summary")
-    mart = build.read_model(spark, scratch_dir, "product_sales_summary")
+    mart = build.write_model(m.product_sales_summary, scratch_dir, "product_sales_summary")
     text = plan(reports.report_product_kpis(mart))
     assert "PartitionFilters: [isnotnull(order_year" in text and "= 2024)" in text
 
