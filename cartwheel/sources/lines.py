@@ -64,9 +64,8 @@ def read_landing_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     newline does not add an empty line; a zero-byte file gives no lines.
     """
     files = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .text(landing_dir)
+        spark.read.option("recursiveFileLookup", True)
+        .text(landing_dir, wholetext=True)
         .select(_relative_path(F.col("_metadata.file_path"), landing_dir).alias("source_file"), "value")
     )
     parts = files.select("source_file", F.split("value", "\n").alias("parts"))
