@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.casts import to_boolean, to_double, to_integer, to_json_text
-from cartwheel.functions.exprs import is_active, is_delete_event
+from cartwheel.functions.exprs import is_active
 from cartwheel.functions.json import PROFILE_ATTRIBUTE_KEYS, SESSION_ATTRIBUTE_KEYS, json_fields
 from cartwheel.operators.cdc import latest_per_key
 
@@ -33,11 +33,13 @@ PROFILE_COLUMNS = (
 
 
 def with_rank_columns(bronze: DataFrame) -> DataFrame:
-    """Bronze events with the ranking columns ``_ts``, ``_del`` and ``_src``."""
+    """Bronze events with the ranking columns: ``_ts`` (event time), ``_del``
+    (a delete event, ``__op = 'd'``, wins a tie on time) and ``_src`` (source
+    file, the last tie-break between copies of one event)."""
     return bronze.select(
         "*",
         F.col("__ts_ms").alias("_ts"),
-        is_delete_event(F.col("__op"), F.col("__deleted")).alias("_del"),
+        F.coalesce(F.col("__op") == F.lit("d"), F.lit(False)).alias("_del"),
         F.col("source_file").alias("_src"),
     )
 
