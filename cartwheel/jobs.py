@@ -370,3 +370,8 @@ def merge_profile_state(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, lines, _completed_files(spark, data_dir), PROFILES, state.PROFILE_STATE, f"{root}/state"
     )
     return table.read()
+
+
+def product_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units bought and returned per SKU and status in 2024."""
+    return insights.product_returns(int_session_cart_items(spark, data_dir))

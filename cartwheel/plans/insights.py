@@ -285,3 +285,20 @@ def approx_product_reach(cart_items: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
+
+
+def product_returns(cart_items: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Per SKU and order status in one order year: units bought, units returned
+    and the share returned, from the cart lines' returned quantities.
+
+    Lines are summed per SKU and status (map-side combined), so a hot SKU is one
+    row per task before the shuffle."""
+    lines = _lines(cart_items).where((F.col("order_year") == F.lit(year)) & F.col("sku").isNotNull())
+    out = lines.groupBy("sku", "order_status").agg(
+        F.sum("quantity").cast("bigint").alias("units"),
+        F.sum("returned_quantity").cast("bigint").alias("returned_units"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+    return out.withColumn(
+        "return_rate", safe_divide(F.col("returned_units").cast("double"), F.col("units").cast("double"))
+    ).select("sku", "order_status", "lines", "units", "returned_units", "return_rate")
