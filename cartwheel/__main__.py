@@ -63,14 +63,14 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"cartwheel-{args.command}").getOrCreate()
     if args.command in ("ingest", "reload"):
-        lines = read_landing_lines(spark, args.landing)
         if args.command == "ingest":
             try:
-                loader.run_ingestion(spark, {s.name: lines for s in DATASETS}, args.root)
+                loader.load_landing_folder(spark, args.landing, args.root)
             except loader.LoadFailed as failure:
                 print(failure, file=sys.stderr)
                 return 1
         else:
+            lines = read_landing_lines(spark, args.landing)
             for spec in DATASETS:
                 loader.load_dataset(spark, lines, spec, args.root, full_reload=True)
         return 0

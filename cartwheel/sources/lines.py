@@ -56,18 +56,22 @@ def _relative_path(file_path: Column, root: str) -> Column:
     return F.substring(decoded, start, F.lit(1 << 30))
 
 
-def read_landing_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Lines of every file under a landing folder, with 1-based line numbers.
+def read_landing_lines(spark: SparkSession, landing_dir: str, files: list[str] | None = None) -> DataFrame:
+    """Lines of the files under a landing folder (all of them, or the given
+    relative paths), with 1-based line numbers.
 
     Each file is read whole by one task and split at newlines, which keeps exact
     line numbers; export files are bounded (a few thousand events each).  A final
     newline does not add an empty line; a zero-byte file gives no lines.
     """
-    files = (
-        spark.read.option("recursiveFileLookup", True)
-        .text(landing_dir, wholetext=True)
-        .select(_relative_path(F.col("_metadata.file_path"), landing_dir).alias("source_file"), "value")
-    )
+    root = landing_dir.rstrip("/")
+    if files is None:
+        reader = spark.read.option("recursiveFileLookup", True).text(landing_dir, wholetext=True)
+    elif files:
+        reader = spark.read.text([f"{root}/{f}" for f in files], wholetext=True)
+    else:
+        return spark.createDataFrame([], "source_file string, line_no int, line string")
+    files = reader.select(_relative_path(F.col("_metadata.file_path"), landing_dir).alias("source_file"), "value")
     parts = files.select("source_file", F.split("value", "\n").alias("parts"))
     exploded = parts.select("source_file", F.size("parts").alias("n"), F.posexplode("parts").alias("pos", "line"))
     return exploded.where(~((F.col("pos") == F.col("n") - 1) & (F.col("line") == ""))).select(
