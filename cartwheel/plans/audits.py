@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.exprs import is_delete_event
@@ -18,7 +18,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _dataset_of(path) -> "F.Column":
+def _dataset_of(path: Column) -> Column:
     expr = F.lit(None).cast("string")
     for spec in reversed(DATASETS):
         expr = F.when(is_dataset_file(path, spec), F.lit(spec.name)).otherwise(expr)
