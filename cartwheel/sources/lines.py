@@ -56,23 +56,37 @@ def _relative_path(file_path: Column, root: str) -> Column:
     return F.substring(decoded, start, F.lit(1 << 30))
 
 
-def read_landing_lines(spark: SparkSession, landing_dir: str, files: list[str] | None = None) -> DataFrame:
+def read_landing_lines(
+    spark: SparkSession,
+    landing_dir: str,
+    files: list[str] | None = None,
+    line_numbers: bool = False,
+) -> DataFrame:
     """Lines of the files under a landing folder (all of them, or the given
-    relative paths), with 1-based line numbers.
+    relative paths) as ``source_file, line_no, line``.
 
-    Each file is read whole by one task and split at newlines, which keeps exact
-    line numbers; export files are bounded (a few thousand events each).  A final
-    newline does not add an empty line; a zero-byte file gives no lines.
+    By default files are read line by line, so a large file is split over many
+    tasks, and ``line_no`` is NULL (loading does not need it).  With
+    ``line_numbers`` each file is read whole by one task and split at newlines,
+    which gives exact 1-based line numbers for audits of bounded files.  A final
+    newline adds no line; a zero-byte file gives no lines.
     """
     root = landing_dir.rstrip("/")
-    if files is None:
-        reader = spark.read.option("recursiveFileLookup", True).text(landing_dir, wholetext=True)
-    elif files:
-        reader = spark.read.text([f"{root}/{f}" for f in files], wholetext=True)
-    else:
+    if files is not None and not files:
         return spark.createDataFrame([], "source_file string, line_no int, line string")
-    files = reader.select(_relative_path(F.col("_metadata.file_path"), landing_dir).alias("source_file"), "value")
-    parts = files.select("source_file", F.split("value", "\n").alias("parts"))
+    paths = landing_dir if files is None else [f"{root}/{f}" for f in files]
+    reader = spark.read.option("recursiveFileLookup", True) if files is None else spark.read
+    source = _relative_path(F.col("_metadata.file_path"), landing_dir).alias("source_file")
+    if not line_numbers:
+        text = reader.text(paths)
+        return text.select(source, F.lit(None).cast("int").alias("line_no"), F.regexp_replace("value", "\r$", "").alias("line"))
+    files_df = reader.text(paths, wholetext=True).select(source, "value")
+    return split_whole_files(files_df)
+
+
+def split_whole_files(files_df: DataFrame) -> DataFrame:
+    """``(source_file, value)`` rows holding whole files to numbered lines."""
+    parts = files_df.select("source_file", F.split("value", "\n").alias("parts"))
     exploded = parts.select("source_file", F.size("parts").alias("n"), F.posexplode("parts").alias("pos", "line"))
     return exploded.where(~((F.col("pos") == F.col("n") - 1) & (F.col("line") == ""))).select(
         "source_file",
