@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.exprs import DEFAULT_STATUS, DEFAULT_YEAR, in_slice, line_revenue, order_year, safe_divide
 from cartwheel.operators.ranking import top_k, top_n_per_group
-from cartwheel.plans.intermediate import cart_totals
+from cartwheel.functions.casts import to_double
+from cartwheel.functions.json import json_entries
+from cartwheel.plans.intermediate import active_offer_count, cart_totals
 from cartwheel.plans.marts import sessions_with_totals
 from cartwheel.plans.reports import slice_mart
 
@@ -151,9 +153,6 @@ def promotion_effect(stg_sessions: DataFrame, year: int = DEFAULT_YEAR, status:
 
     A session's revenue is computed inside its row and travels with its
     discount entries, so cart lines are never joined to discounts."""
-    from cartwheel.functions.casts import to_double
-    from cartwheel.functions.json import json_entries
-
     s = stg_sessions.select(
         "session_id", "discounts",
         order_year(F.col("created_at")).alias("order_year"), "order_status",
@@ -215,8 +214,6 @@ def entity_reconciliation(stg_sessions: DataFrame, stg_profiles: DataFrame) -> D
 
 
 def customer_active_offers_count(stg_profiles: DataFrame) -> DataFrame:
-    from cartwheel.plans.intermediate import active_offer_count
-
     return stg_profiles.select("customer_id", active_offer_count(F.col("active_lta_offers")).alias("active_offers"))
 
 
