@@ -10,6 +10,9 @@ Commands:
   export file.
 * ``build   --root DIR``                  rebuild the ten models from bronze under
   ``ROOT/models`` and run the data checks; prints row counts and check results.
+* ``refresh --landing DIR --root DIR``   the incremental run: load new files,
+  upsert only their events into the session and profile state tables under
+  ``ROOT/state``, then rebuild the models from those tables and run the checks.
 * ``report  --root DIR --name NAME [--year Y --status S]``  print one dashboard
   report over the built marts.
 """
@@ -22,7 +25,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from cartwheel.plans import build, reports
-from cartwheel.sinks import bronze, loader
+from cartwheel.sinks import bronze, loader, state
 from cartwheel.sources.datasets import DATASETS, PROFILES, SESSIONS
 from cartwheel.sources.lines import read_landing_lines
 
@@ -54,6 +57,10 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--root", required=True)
     p = sub.add_parser("build")
     p.add_argument("--root", required=True)
+    p = sub.add_parser("refresh")
+    p.add_argument("--landing", required=True)
+    p.add_argument("--root", required=True)
+    p.add_argument("--buckets", type=int, default=64)
     p = sub.add_parser("report")
     p.add_argument("--root", required=True)
     p.add_argument("--name", required=True)
@@ -74,6 +81,16 @@ def main(argv: list[str] | None = None) -> int:
             for spec in DATASETS:
                 loader.load_dataset(spark, lines, spec, args.root, full_reload=True)
         return 0
+    if args.command == "refresh":
+        results = loader.load_landing_folder(spark, args.landing, args.root, raise_on_failure=False)
+        tables = {}
+        for result, spec, kind in zip(results, (SESSIONS, PROFILES), (state.SESSION_STATE, state.PROFILE_STATE)):
+            table = state.StateTable(spark, f"{args.root}/state/{spec.name}", kind, args.buckets)
+            table.upsert(loader.rows_of_run(spark, args.root, spec, result.run))
+            tables[spec.name] = table.read()
+        built = build.build_from_staging(spark, tables[SESSIONS.name], tables[PROFILES.name], f"{args.root}/models")
+        build.data_quality_suite(built).show(truncate=False)
+        return 1 if sum(r.failed_files for r in results) else 0
     if args.command == "build":
         counts, checks = build.build_all_models(
             spark,

@@ -92,15 +92,26 @@ def load_models(spark: SparkSession, target: str) -> dict[str, DataFrame]:
 
 def build_models(spark: SparkSession, bronze_sessions: DataFrame, bronze_profiles: DataFrame, target: str) -> dict[str, DataFrame]:
     """Write all ten models under ``target``, each fully replaced, layer by
-    layer; returns them read back from their tables."""
+    layer, ranking every bronze event; returns them read back from their tables."""
+    return build_from_staging(
+        spark,
+        staging.stg_customer_sessions(bronze_sessions),
+        staging.stg_profiles(bronze_profiles),
+        target,
+    )
+
+
+def build_from_staging(spark: SparkSession, stg_sessions: DataFrame, stg_profiles: DataFrame, target: str) -> dict[str, DataFrame]:
+    """Write all ten models under ``target`` from current-state sessions and
+    profiles (computed, or kept up to date by upserts); returns them read back."""
     built: dict[str, DataFrame] = {}
 
     def write(name: str, df: DataFrame) -> DataFrame:
         built[name] = write_model(df.select(*_COLUMNS[name]), target, name)
         return built[name]
 
-    sessions = write("stg_customer_sessions", staging.stg_customer_sessions(bronze_sessions))
-    profiles = write("stg_profiles", staging.stg_profiles(bronze_profiles))
+    sessions = write("stg_customer_sessions", stg_sessions)
+    profiles = write("stg_profiles", stg_profiles)
     cart = write("int_session_cart_items", intermediate.int_session_cart_items(sessions))
     discounts = write("int_session_discounts", intermediate.int_session_discounts(sessions))
     write("int_customer_active_offers", intermediate.int_customer_active_offers(profiles))
