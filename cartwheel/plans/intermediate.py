@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.casts import to_double, to_integer
 from cartwheel.functions.exprs import line_revenue
-from cartwheel.functions.json import CART_LINE_KEYS, PRODUCT_ATTRIBUTE_KEYS, json_elements, json_entries, json_fields
+from cartwheel.functions.json import CART_LINE_KEYS, PRODUCT_ATTRIBUTE_KEYS, json_elements, json_fields
+from cartwheel.operators.nested import explode_json_entries, explode_json_scalars
 
 PRODUCT_COLUMNS = ("sku", "product_name", "brand_name", "category", "department", "product_type", "country_state")
 
@@ -99,10 +100,8 @@ def int_session_cart_items(stg_sessions: DataFrame) -> DataFrame:
 def int_session_discounts(stg_sessions: DataFrame) -> DataFrame:
     """One row per discount entry of each current session; a key repeated inside
     one object gives one row per occurrence; the amount is cast to double."""
-    exploded = stg_sessions.where(F.col("discounts").isNotNull()).select(
-        "session_id", "customer_id", "ordered_at", "created_at", "updated_at", "order_status",
-        F.explode(json_entries(F.col("discounts"))).alias("_k", "_v"),
-    )
+    keep = [F.col(c) for c in ("session_id", "customer_id", "ordered_at", "created_at", "updated_at", "order_status")]
+    exploded = explode_json_entries(stg_sessions.where(F.col("discounts").isNotNull()), "discounts", keep, "_k", "_v")
     return exploded.select(
         "session_id", "customer_id", "ordered_at", "created_at", "updated_at",
         F.col("_k").alias("discount_name"),
@@ -128,7 +127,6 @@ def int_customer_active_offers(stg_profiles: DataFrame) -> DataFrame:
 
     Profiles are unique per customer, so de-duplicating inside each row's array
     gives distinct rows without a shuffle."""
-    return stg_profiles.where(F.col("active_lta_offers").isNotNull()).select(
-        "customer_id", "cdc_updated_at",
-        F.explode(active_offers(F.col("active_lta_offers"))).alias("active_offer"),
-    )
+    profiles = stg_profiles.where(F.col("active_lta_offers").isNotNull())
+    keep = [F.col("customer_id"), F.col("cdc_updated_at")]
+    return explode_json_scalars(profiles, "active_lta_offers", keep, "active_offer", distinct=True)
