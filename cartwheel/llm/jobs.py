@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.llm.exact import find_copies
+from cartwheel.llm.packing import pack
 from cartwheel.llm.records import read_records, write_records
 from cartwheel.llm.tokens import default_tokenizer
 from cartwheel.workspace import new_run_dir
@@ -28,3 +30,23 @@ def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_records(spark, folder).select(
         F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Packs all documents into sequences of 1024 tokens; one row per piece of a
+    document, with the checksum of its ids."""
+    return packed(documents(spark, data_dir))
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """The places of all pieces of ``docs`` in sequences of 1024 tokens."""
+    pieces = pack(docs, new_run_dir(docs.sparkSession, "packing"), default_tokenizer())
+    return pieces.select(
+        F.col("key").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, which of its exact copies stays."""
+    found = find_copies(documents(spark, data_dir), new_run_dir(spark, "copies"))
+    return found.select(F.col("key").alias("doc_id"), "keep_id", "group_size", "kept", "text_sha256")
