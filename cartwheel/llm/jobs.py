@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.llm.decontaminate import contamination
 from cartwheel.llm.exact import find_copies
 from cartwheel.llm.packing import pack
 from cartwheel.llm.records import read_records, write_records
+from cartwheel.llm.simhash import near_copies
 from cartwheel.llm.tokens import default_tokenizer
 from cartwheel.workspace import new_run_dir
 
@@ -22,6 +24,10 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/benchmark.parquet")
+
+
 def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes all documents as token records, and reports from the files where each
     document starts in the token stream, its length and the checksum of its ids."""
@@ -50,3 +56,22 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, which of its exact copies stays."""
     found = find_copies(documents(spark, data_dir), new_run_dir(spark, "copies"))
     return found.select(F.col("key").alias("doc_id"), "keep_id", "group_size", "kept", "text_sha256")
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and group of near copies: three-word
+    shingles, linked at two differing bits or fewer."""
+    found = near_copies(documents(spark, data_dir), new_run_dir(spark, "near-copies"), shingle=3, radius=2)
+    return found.select(
+        F.col("key").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+    )
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document consists of ten-word passages of benchmark items."""
+    found = contamination(documents(spark, data_dir), benchmark(spark, data_dir), new_run_dir(spark, "benchmark"), size=10)
+    return found.select(
+        F.col("key").alias("doc_id"), F.col("n_words").cast("long").alias("n_words"), "n_hit",
+        F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
