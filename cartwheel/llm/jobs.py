@@ -8,7 +8,7 @@ to the session's shared folder, see :mod:`cartwheel.workspace`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.decontaminate import contamination
@@ -17,6 +17,7 @@ from cartwheel.llm.packing import pack
 from cartwheel.llm.records import read_records, write_records
 from cartwheel.llm.simhash import near_copies
 from cartwheel.llm.tokens import default_tokenizer
+from cartwheel.llm.toxicity import Toxicity, toxicity, train
 from cartwheel.workspace import new_run_dir
 
 
@@ -28,6 +29,10 @@ def benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/benchmark.parquet")
 
 
+def labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/labels.parquet")
+
+
 def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes all documents as token records, and reports from the files where each
     document starts in the token stream, its length and the checksum of its ids."""
@@ -58,6 +63,28 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(F.col("key").alias("doc_id"), "keep_id", "group_size", "kept", "text_sha256")
 
 
+#: Probability from which a text counts as toxic.
+TOXIC_FROM = 0.3
+
+
+def held_out(remainder: int, of: int) -> Column:
+    """Whether a document is kept from training, by the checksum of its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % of == remainder, F.lit(False))
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> Toxicity:
+    """The classifier, trained without the quarter of the labels kept for testing."""
+    return train(docs, labels.where(~held_out(2, of=4)))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is toxic."""
+    docs = documents(spark, data_dir)
+    model = toxicity_model(docs, labels(spark, data_dir))
+    scored = docs.select("doc_id", held_out(2, of=4).alias("held_out"), toxicity(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and group of near copies: three-word
     shingles, linked at two differing bits or fewer."""
