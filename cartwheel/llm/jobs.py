@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.decontaminate import contamination
 from cartwheel.llm.exact import find_copies
+from cartwheel.llm.notices import find_notices
 from cartwheel.llm.packing import pack
 from cartwheel.llm.records import read_records, write_records
+from cartwheel.llm.sharding import assign_shards
 from cartwheel.llm.simhash import near_copies
 from cartwheel.llm.tokens import default_tokenizer
 from cartwheel.llm.toxicity import Toxicity, toxicity, train
@@ -102,3 +104,31 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+#: Notices whose exact places are counted.
+COUNTED_NOTICES = ("gnu general public license", "apache license", "cc by", "mit license")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The license notices in every document: how often the main ones stand there word
+    for word and where, and all labels, close spellings included.  The score is the
+    share of right characters in the best match."""
+    found = find_notices(documents(spark, data_dir))
+    exact = F.filter("spans", lambda s: (s["errors"] == 0) & s["notice"].isin(*COUNTED_NOTICES))
+    joined = lambda spans: F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda s: s["label"]))), ",")
+    right = F.transform("spans", lambda s: F.greatest(F.lit(0.0), 1 - s["errors"] / F.length(s["notice"])))
+    return found.withColumn("exact", exact).select(
+        F.col("key").alias("doc_id"), "n_words", F.size("exact").cast("long").alias("n_base"),
+        F.array_min(F.transform("exact", lambda s: s["first_word"])).alias("first_word"),
+        F.array_max(F.transform("exact", lambda s: s["first_word"])).alias("last_word"),
+        joined(F.col("exact")).alias("base_labels"), joined(F.col("spans")).alias("labels"),
+        F.coalesce(F.array_max(right), F.lit(0.0)).alias("score"), "spans",
+    )
+
+
+def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one of 64 shards that each document goes to.  The text is part of the key, so
+    that documents without an id are spread as well."""
+    names = [f"shard-{n:02}" for n in range(64)]
+    return assign_shards(documents(spark, data_dir), names, ["doc_id", "text"]).select("doc_id", "slot", "shard")
