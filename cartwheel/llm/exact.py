@@ -90,6 +90,12 @@ def repeated_bits(hashes: DataFrame) -> tuple[int, np.ndarray]:
     return bits, bitmap
 
 
+def may_repeat(bitmap: np.ndarray, bits: int, hashes: np.ndarray) -> np.ndarray:
+    """Which of ``hashes`` have both their bits in a filter of :func:`repeated_bits`."""
+    found = [bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 for at in _bits(hashes, bits)]
+    return (found[0] & found[1]).astype(bool)
+
+
 def possibly_repeated(hashes: DataFrame) -> Callable[[Column], Column]:
     """A test for whether a hash may occur more than once in ``hashes``; it is never
     false for one that does."""
@@ -98,9 +104,7 @@ def possibly_repeated(hashes: DataFrame) -> Callable[[Column], Column]:
 
     @F.pandas_udf("boolean")
     def test(hashes: pd.Series) -> pd.Series:
-        bitmap = shared.value
-        found = [bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 for at in _bits(hashes.to_numpy(), bits)]
-        return pd.Series((found[0] & found[1]).astype(bool))
+        return pd.Series(may_repeat(shared.value, bits, hashes.to_numpy()))
 
     return test
 

@@ -15,6 +15,7 @@ from cartwheel.llm.decontaminate import contamination
 from cartwheel.llm.exact import find_copies
 from cartwheel.llm.notices import find_notices
 from cartwheel.llm.packing import pack
+from cartwheel.llm.passages import remove_repeats
 from cartwheel.llm.records import read_records, write_records
 from cartwheel.llm.sharding import assign_shards
 from cartwheel.llm.simhash import near_copies
@@ -132,3 +133,10 @@ def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     that documents without an id are spread as well."""
     names = [f"shard-{n:02}" for n in range(64)]
     return assign_shards(documents(spark, data_dir), names, ["doc_id", "text"]).select("doc_id", "slot", "shard")
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document are in passages of 35 words or more that stand
+    elsewhere too, and the checksum of the text without them."""
+    found = remove_repeats(documents(spark, data_dir), new_run_dir(spark, "passages"), window=35)
+    return found.select(F.col("key").alias("doc_id"), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
