@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.decontaminate import contamination
 from cartwheel.llm.exact import find_copies
+from cartwheel.llm.maxent import score_texts
 from cartwheel.llm.notices import find_notices
 from cartwheel.llm.packing import pack
 from cartwheel.llm.passages import remove_repeats
@@ -140,3 +141,12 @@ def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     elsewhere too, and the checksum of the text without them."""
     found = remove_repeats(documents(spark, data_dir), new_run_dir(spark, "passages"), window=35)
     return found.select(F.col("key").alias("doc_id"), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is, by word counts and by the language model, which both
+    learn from four fifths of the documents."""
+    scored = score_texts(documents(spark, data_dir), ~held_out(1, of=5), new_run_dir(spark, "language"))
+    return scored.select(
+        F.col("key").alias("doc_id"), (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
