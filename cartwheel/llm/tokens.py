@@ -31,9 +31,9 @@ NOT_PLAIN = re.compile(r"[^\t-\r -~À-ÖØ-öø-ſ‐-‧]")
 CONTROLS = bytes([*range(9), *range(14, 32), 127])
 RUNS = (b"  ", b"\n ", b"\t ", b"\r ", b"\v ", b"\f ")
 #: Pieces remembered by a worker process; beyond it the memory starts afresh.
-KNOWN_PIECES = 700_000
+KNOWN_PIECES = 500_000
 #: Characters of text that are split at a time.
-BLOCK_CHARS = 12_000_000
+BLOCK_CHARS = 8_000_000
 #: Marks the first word of a text, which has no space before it.
 FIRST = "\0"
 
@@ -85,6 +85,8 @@ class Encoder:
         return ids
 
     def _word(self, word: str) -> bytes:
+        if word.isalpha():
+            return self._piece(" " + word)
         word = word[1:] if word[:1] == FIRST else " " + word
         return b"".join(map(self._piece, PLAIN_PIECES.findall(word)))
 
@@ -93,12 +95,17 @@ class Encoder:
         split = pc.split_pattern(pa.array([FIRST + t for t in texts], pa.large_string()), " ")
         words = split.flatten().dictionary_encode()
         ids = [self._word(w) for w in words.dictionary.to_pylist()]
-        size = np.array([len(b) for b in ids]) // self.dtype.itemsize
+        size = np.array([len(b) // self.dtype.itemsize for b in ids], np.int32)
         known = np.frombuffer(b"".join(ids), self.dtype)
         at = words.indices.to_numpy(zero_copy_only=False)
         sizes = size[at]
-        ends = np.cumsum(sizes)
-        flat = known[np.arange(ends[-1]) + np.repeat((np.cumsum(size) - size)[at] - ends + sizes, sizes)]
+        ends = np.cumsum(sizes, dtype=np.int64)
+        # Where each word's ids stand in ``known``, less where they go.
+        shift = (np.cumsum(size, dtype=np.int64) - size)[at] - ends + sizes
+        narrow = np.int32 if max(ends[-1], len(known)) < 1 << 31 else np.int64
+        flat = np.repeat(shift.astype(narrow), sizes)
+        flat += np.arange(len(flat), dtype=narrow)
+        flat = known[flat]
         bounds = np.concatenate([[0], ends])[split.offsets.to_numpy()].tolist()
         return [flat[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
 
