@@ -2,7 +2,8 @@
 
 Every top-level value is first read as text (Spark's JSON reader gives the text
 of numbers and booleans, the unquoted content of strings and the serialised
-JSON of objects and arrays).  These casts then give the typed value, or NULL
+JSON of objects and arrays; strings in columns that keep their JSON are quoted
+again, see :func:`to_json_text`).  These casts then give the typed value, or NULL
 when the text does not convert; no row is ever dropped by a cast.
 """
 
@@ -11,8 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A JSON number or literal as Spark's reader writes it back out.
-_JSON_SCALAR = r"^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false)$"
+from cartwheel.functions.json import is_json_string
+
+# Texts that convert.  Spark's casts alone would also take "5d" for a number and
+# "2024" for a point in time.
+_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+_DATE_TIME = r"^\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([T ].*)?$"
 
 
 def to_integer(c: Column, type_name: str = "bigint") -> Column:
@@ -26,7 +31,7 @@ def to_integer(c: Column, type_name: str = "bigint") -> Column:
 
 def to_double(c: Column) -> Column:
     """Numbers or numeric text to double; ``"n/a"`` and other text give NULL."""
-    return c.try_cast("double")
+    return F.when(c.rlike(_NUMBER), c.try_cast("double"))
 
 
 def to_boolean(c: Column) -> Column:
@@ -36,20 +41,19 @@ def to_boolean(c: Column) -> Column:
 
 def to_timestamp(c: Column) -> Column:
     """The written local date-time; a zone suffix is ignored, bad text gives NULL."""
-    return c.try_cast("timestamp_ntz")
+    return F.when(c.rlike(_DATE_TIME), c.try_cast("timestamp_ntz"))
 
 
-def to_json_text(c: Column) -> Column:
-    """Serialised JSON of a value that was read as text.
+def to_json_text(value: Column, doc: Column, key: str) -> Column:
+    """Serialised JSON of ``value``, the text read for ``key`` of the object ``doc``.
 
-    Objects, arrays, numbers and literals already come back as JSON text.  A
-    string value comes back unquoted, so it is quoted again here; a NULL stays
-    NULL (absent key or JSON null).
+    Objects, arrays, numbers and literals come back as JSON text already.  A string
+    comes back without its quotes, so it gets them again here: a string that
+    happens to hold an array's text stays a string.  NULL stays NULL (absent key
+    or JSON null).
     """
-    quoted = F.to_json(F.array(c))
-    as_string = F.substring(quoted, F.lit(2), F.length(quoted) - F.lit(2))
-    raw_json = F.left(c, F.lit(1)).isin("{", "[") | c.rlike(_JSON_SCALAR)
-    return F.when(c.isNull(), F.lit(None).cast("string")).when(raw_json, c).otherwise(as_string)
+    quoted = F.to_json(F.array(value))
+    return F.when(value.isNotNull() & is_json_string(doc, key), F.substring(quoted, F.lit(2), F.length(quoted) - F.lit(2))).otherwise(value)
 
 
 def conform(c: Column, kind: str) -> Column:
@@ -64,8 +68,6 @@ def conform(c: Column, kind: str) -> Column:
         return to_boolean(c)
     if kind == "timestamp":
         return to_timestamp(c)
-    if kind == "json":
-        return to_json_text(c)
-    if kind == "string":
+    if kind in ("json", "string"):
         return c
     raise ValueError(f"unknown column kind {kind!r}")

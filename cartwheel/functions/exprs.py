@@ -36,16 +36,19 @@ def safe_divide(numerator: Column, denominator: Column) -> Column:
 
 
 def average_to_cents(total: Column, count: Column) -> Column:
-    """``total / count`` rounded to cents, half away from zero.
+    """``total / count`` rounded to cents, half away from zero, in one step.
 
     The total is a sum of doubles, so it carries summation noise in its last
-    bits (1921.47 may arrive as 1921.4699999999998).  Dividing in decimal
-    arithmetic after rounding the total to micro-units decides half-cent ties on
-    the true value, whatever order the sum was taken in.  NULL when either side
-    is NULL or the count is 0.
+    bits (1921.47 may arrive as 1921.4699999999998); it is read to millionths.
+    From there on whole numbers decide, so a quotient just below half a cent is
+    never rounded up first.  NULL when either side is NULL or the count is 0.
     """
-    quotient = F.try_divide(total.cast("decimal(38,6)"), count.cast("decimal(20,0)"))
-    return F.round(quotient, 2).cast("double")
+    millionths = (F.abs(total).cast("decimal(24,6)") * F.lit(1_000_000)).cast("decimal(30,0)")
+    half = (count.cast("decimal(19,0)") * F.lit(10_000)).cast("decimal(24,0)")
+    twice = (millionths * 2 + half).cast("decimal(32,0)")
+    step = F.when(half > 0, half * 2).cast("decimal(25,0)")
+    cents = (twice - twice % step).cast("double") / step.cast("double")
+    return F.signum(total) * F.round(cents) / F.lit(100.0)
 
 
 def zero_fill(c: Column) -> Column:

@@ -8,6 +8,8 @@ is parsed on its own.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,6 +46,16 @@ def json_fields(doc: Column, *fields: str) -> Column:
     return F.from_json(doc, text_struct(*fields), PARSE_OPTIONS)
 
 
+def is_json_string(doc: Column, key: str) -> Column:
+    """Whether the value of ``key`` in a JSON object is a string.
+
+    Only objects where a quote follows such a key somewhere, in it or further
+    down, are parsed to find out: a string fits none of the other JSON types."""
+    others = (T.ArrayType(T.StringType()), T.MapType(T.StringType(), T.StringType()), T.DoubleType(), T.BooleanType())
+    fits = [F.from_json(doc, T.StructType([T.StructField(key, t)]), PARSE_OPTIONS)[key].isNotNull() for t in others]
+    return F.when(doc.rlike(f'"{key}"\\s*:\\s*"'), ~reduce(lambda a, b: a | b, fits)).otherwise(False)
+
+
 # Keys of a session's attributes object.
 SESSION_ATTRIBUTE_KEYS = (
     "Channel",

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwheel.workspace import new_run_dir
+
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows by ``order``; planned as a take-ordered (per-partition
@@ -34,11 +36,14 @@ def global_row_number(df: DataFrame, order: Sequence[str], out: str = "row_numbe
     """1-based position of each row in the total order ``order`` (ascending,
     NULLs first), computed without gathering the data into one task.
 
-    Rows are range-partitioned and numbered inside each partition; each
-    partition's offset is the sum of the sizes of the partitions before it,
-    from a table with one row per partition.
+    Rows are range-partitioned and written to the session's shared folder with
+    their partition's number, so numbering and counting see the same partitions.
+    Each partition's offset is the sum of the sizes of those before it, from a
+    table with one row per partition.
     """
-    ranged = df.repartitionByRange(*[F.col(c) for c in order]).withColumn("_pid", F.spark_partition_id())
+    folder = new_run_dir(df.sparkSession, "ranked")
+    df.repartitionByRange(*[F.col(c) for c in order]).withColumn("_pid", F.spark_partition_id()).write.parquet(folder)
+    ranged = df.sparkSession.read.parquet(folder)
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -92,7 +92,7 @@ def profile_rows(events: DataFrame) -> DataFrame:
         to_integer(F.col("_a.PreferredStoreID"), "int").alias("preferred_store_id"),
         to_integer(F.col("_a.AndMorePointsToNextReward"), "int").alias("points_to_next_reward"),
         to_boolean(F.col("_a.MemberOfMilitary")).alias("member_of_military"),
-        to_json_text(F.col("_a.ActiveLTAOffers")).alias("active_lta_offers"),
+        to_json_text(F.col("_a.ActiveLTAOffers"), F.col("attributes"), "ActiveLTAOffers").alias("active_lta_offers"),
         *RANK_COLUMNS,
     )
 

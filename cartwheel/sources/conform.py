@@ -13,27 +13,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartwheel.functions.casts import conform
+from cartwheel.functions.casts import conform, to_json_text
 from cartwheel.sources.datasets import DatasetSpec
 from cartwheel.sources.lines import dataset_lines
 
 CORRUPT = "_corrupt_record"
 
 # Validation parse: only the corrupt-record column, so the parser checks the
-# line's syntax without building any value.
+# line's syntax without building any value.  Single quotes and NaN are no JSON.
 _VALIDATION_SCHEMA = T.StructType([T.StructField(CORRUPT, T.StringType())])
-_VALIDATION_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+_VALIDATION_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": CORRUPT,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:
-    """Adds ``bad``: the line is not exactly one JSON object."""
-    check = F.from_json(F.col("line"), _VALIDATION_SCHEMA, _VALIDATION_OPTIONS)
-    return lines.withColumn("bad", check.isNull() | check[CORRUPT].isNotNull())
+    """Adds ``bad``: the line is not exactly one JSON object.
+
+    The parser stops at the end of the first value, so the line is parsed as a part
+    of a larger object, which breaks if anything else follows.  A second value after
+    a comma would still fit in, hence the count."""
+    line = F.col("line")
+    check = F.from_json(F.concat(F.lit('{"v":'), line, F.lit(',"e":1}')), _VALIDATION_SCHEMA, _VALIDATION_OPTIONS)
+    one_value = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
+    good = line.rlike(r"^\s*\{") & check.isNotNull() & check[CORRUPT].isNull() & one_value
+    return lines.withColumn("bad", ~F.coalesce(good, F.lit(False)))
 
 
 def extract_keys(lines: DataFrame, spec: DatasetSpec) -> DataFrame:
     """Adds ``raw``: the declared top-level keys of each line as text (exact key
-    case; absent or JSON null gives NULL; nested values keep their JSON text).
+    case; absent or JSON null gives NULL; columns kept as JSON have its text).
 
     ``json_tuple`` reads each line once.  Being a generator, it also keeps the
     optimizer from copying the parse into filters pushed below it.
@@ -41,7 +53,8 @@ def extract_keys(lines: DataFrame, spec: DatasetSpec) -> DataFrame:
     cols = spec.column_names
     keys = [f"_k{i}" for i in range(len(cols))]
     extracted = lines.select("*", F.json_tuple(F.col("line"), *cols).alias(*keys))
-    raw = F.struct(*[F.col(k).alias(c) for k, c in zip(keys, cols)])
+    value = lambda k, c, kind: to_json_text(F.col(k), F.col("line"), c) if kind == "json" else F.col(k)
+    raw = F.struct(*[value(k, c, kind).alias(c) for k, (c, kind) in zip(keys, spec.columns)])
     return extracted.select(*lines.columns, raw.alias("raw"))
 
 

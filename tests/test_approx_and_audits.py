@@ -80,6 +80,12 @@ def test_global_row_number_matches_sorted_order(spark):
     assert numbers == list(range(1, len(names) + 1))
 
 
+def test_row_numbers_of_many_rows_have_no_repeats(spark):
+    files = spark.range(300_000).selectExpr("if(id % 3 = 0, 'profiles', 'sessions') dataset", "format_string('f_%09d', id * 7919 % 1000003) name")
+    numbered = global_row_number(files, ["dataset", "name"], "n")
+    assert numbered.selectExpr("min(n)", "max(n)", "count(distinct n)").collect()[0] == (1, 300_000, 300_000)
+
+
 # Made-up lines for the event audit: a redelivered copy in the same file and in
 # a later file, a late older event, a keyless event and a delete.
 A = '{"id":1,"__ts_ms":100,"__op":"c"}'
