@@ -39,6 +39,8 @@ CROWD = 5_000
 SHARD_WORDS = 300_000
 #: Characters of text that are split at a time.
 BLOCK_CHARS = 8_000_000
+SPANS = "array<struct<begin: long, end: long>>"
+SPANS_ARROW = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))
 
 
 def blocks(texts: pa.Array) -> Iterator[pa.Array]:
@@ -111,10 +113,17 @@ def repeated_runs(passages: list[list[str]], window: int) -> list[np.ndarray]:
     return np.split(found, np.cumsum(counts)[:-1])
 
 
+def as_spans(runs: np.ndarray) -> list[dict]:
+    """Rows of neighbouring runs: the first of each row, and the one after its last."""
+    begins = np.flatnonzero(runs & ~np.append(False, runs[:-1]))
+    ends = np.flatnonzero(runs & ~np.append(runs[1:], False)) + 1
+    return [{"begin": b, "end": e} for b, e in zip(begins.tolist(), ends.tolist())]
+
+
 def find_repeats(docs: DataFrame, folder: str, window: int = 35, text: str = "text") -> DataFrame:
     """The repeated runs of ``window`` words in ``docs``: ``digest`` of the text, and
-    ``spans``, the first word and the word after the last of rows of such runs.  Texts
-    that have none are left out."""
+    ``spans``, rows of neighbouring runs by the first words of the first run and of the
+    one after the last.  Texts that have none are left out."""
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"))
 
@@ -150,22 +159,19 @@ def find_repeats(docs: DataFrame, folder: str, window: int = 35, text: str = "te
                 )
                 digests = digests[len(block) :]
 
-    own = docs.select(F.md5(F.coalesce(F.col(text), F.lit(""))).alias("digest"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    own.mapInArrow(cut, "digest string, start long, anchor long, passage string").withColumn("id", F.md5("passage")).write.parquet(f"{folder}/passages")
+    own = docs.select(F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")))).alias("digest"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    own.mapInArrow(cut, "digest binary, start long, anchor long, passage string").withColumn("id", F.unhex(F.md5("passage"))).write.option("compression", "zstd").parquet(f"{folder}/passages")
     passages = spark.read.parquet(f"{folder}/passages")
 
     different = passages.groupBy("anchor", "id").agg(F.count("*").alias("copies"), F.first("passage").alias("passage"))
-    different.write.parquet(f"{folder}/different")
+    different.write.option("compression", "zstd").parquet(f"{folder}/different")
     different = spark.read.parquet(f"{folder}/different")
     crowded = different.groupBy("anchor").count().where(F.col("count") > CROWD).select("anchor")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found() -> pa.RecordBatch:
-            runs = [np.flatnonzero(r) for r in repeated_runs(members, window)] if len(members) > 1 or len(members[0]) > window else [np.zeros(0, int)]
-            hit = [(i, r) for i, r in zip(ids, runs) if len(r)]
-            return pa.RecordBatch.from_arrays(
-                [pa.array([i for i, _ in hit], pa.string()), pa.array([r.tolist() for _, r in hit], pa.list_(pa.int64()))], ["id", "runs"]
-            )
+            hit = [(i, as_spans(r)) for i, r in zip(ids, repeated_runs(members, window)) if r.any()]
+            return pa.RecordBatch.from_arrays([pa.array([i for i, _ in hit], pa.binary()), pa.array([s for _, s in hit], SPANS_ARROW)], ["id", "spans"])
 
         ids, members, size, last = [], [], 0, None
         for batch in batches:
@@ -182,24 +188,24 @@ def find_repeats(docs: DataFrame, folder: str, window: int = 35, text: str = "te
 
     in_shards = (
         different.join(crowded, "anchor", "left_anti").select("anchor", "id", "passage")
-        .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(search, "id string, runs array<long>")
+        .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(search, f"id binary, spans {SPANS}")
     )
     words = F.split("passage", " ")
+    span = lambda begin, end: F.struct(begin.cast("long").alias("begin"), end.cast("long").alias("end"))
     single = different.join(crowded, "anchor", "left_semi").select("id", words.alias("words")).select(
         "id", "words", F.explode(F.sequence(F.lit(0), F.size("words") - window)).alias("run")
     ).select("id", "run", F.md5(F.array_join(F.slice("words", F.col("run") + 1, window), " ")).alias("content"))
     single.write.parquet(f"{folder}/single")
     single = spark.read.parquet(f"{folder}/single")
     single.groupBy("content").count().where("count > 1").select("content").write.parquet(f"{folder}/equal")
-    by_run = single.join(spark.read.parquet(f"{folder}/equal"), "content").groupBy("id").agg(F.collect_list(F.col("run").cast("long")).alias("runs"))
-    copied = different.where("copies > 1").select("id", F.sequence(F.lit(0).cast("long"), F.size(words) - F.lit(window).cast("long")).alias("runs"))
+    by_run = single.join(spark.read.parquet(f"{folder}/equal"), "content").groupBy("id").agg(F.collect_list(span(F.col("run"), F.col("run") + 1)).alias("spans"))
+    copied = different.where("copies > 1").select("id", F.array(span(F.lit(0), F.size(words) - window + 1)).alias("spans"))
     in_shards.unionByName(by_run).unionByName(copied).write.parquet(f"{folder}/runs")
 
-    first = F.col("start") + F.col("run")
     return (
-        passages.select("id", "digest", "start").distinct().join(spark.read.parquet(f"{folder}/runs"), "id")
-        .select("digest", "start", F.explode("runs").alias("run")).select("digest", first.alias("first")).distinct()
-        .groupBy("digest").agg(F.array_sort(F.collect_list("first")).alias("firsts"))
+        passages.select("id", "digest", "start").join(spark.read.parquet(f"{folder}/runs"), "id")
+        .select("digest", "start", F.explode("spans").alias("span"))
+        .groupBy("digest").agg(F.collect_set(span(F.col("start") + F.col("span.begin"), F.col("start") + F.col("span.end"))).alias("spans"))
     )
 
 
@@ -211,19 +217,18 @@ def remove_repeats(docs: DataFrame, folder: str, window: int = 35, key: str = "d
     find_repeats(docs, folder, window, text).write.parquet(f"{folder}/repeats")
     repeats = docs.sparkSession.read.parquet(f"{folder}/repeats")
     own = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    rows = own.withColumn("digest", F.md5("text")).join(repeats, "digest", "left").select("key", "text", "firsts")
+    rows = own.withColumn("digest", F.unhex(F.md5("text"))).join(repeats, "digest", "left").select("key", "text", "spans")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, removed, kept = [], [], []
-            for text, firsts in zip(batch["text"].to_pylist(), batch["firsts"]):
+            for text, spans in zip(batch["text"].to_pylist(), batch["spans"]):
                 words = text.encode().split()
                 counts.append(len(words))
-                if firsts.is_valid:
+                if spans.is_valid:
                     change = np.zeros(len(words) + 1, np.int64)
-                    at = firsts.values.to_numpy()
-                    np.add.at(change, at, 1)
-                    np.add.at(change, at + window, -1)
+                    np.add.at(change, spans.values.field("begin").to_numpy(), 1)
+                    np.add.at(change, spans.values.field("end").to_numpy() + window - 1, -1)
                     words = [w for w, inside in zip(words, np.cumsum(change).tolist()) if not inside]
                 removed.append(counts[-1] - len(words))
                 kept.append(b" ".join(words).decode())
