@@ -7,14 +7,18 @@ Commands:
   ``--root``, honouring and updating the load ledger; exits 1 if a file was
   rejected.
 * ``reload  --landing DIR --root DIR``   forget the load history and reload every
-  export file.
+  export file; exits 1 if a file was rejected.
 * ``build   --root DIR``                  rebuild the ten models from bronze under
-  ``ROOT/models`` and run the data checks; prints row counts and check results.
+  ``ROOT/models`` and run the data checks; prints row counts and check results, and
+  exits 1 if a check failed.
 * ``refresh --landing DIR --root DIR``   the incremental run: load new files,
-  upsert only their events into the session and profile state tables under
-  ``ROOT/state``, then rebuild the models from those tables and run the checks.
-* ``report  --root DIR --name NAME [--year Y --status S]``  print one dashboard
-  report over the built marts.
+  merge every load that the session and profile state tables under ``ROOT/state``
+  lack, then rebuild the models from those tables and run the checks; exits 1 if a
+  file was rejected or a check failed.
+* ``compact --root DIR``                  rewrite the state tables in one piece, after
+  many refreshes.
+* ``report  --root DIR --name NAME [--year Y --status S]``  print all rows of one
+  dashboard report over the built marts, as tab-separated text with a header.
 """
 
 from __future__ import annotations
@@ -22,7 +26,8 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartwheel.plans import build, reports
 from cartwheel.sinks import bronze, loader, state
@@ -48,6 +53,19 @@ def _mart_for(report: str) -> str:
     raise SystemExit(f"unknown report {report!r}")
 
 
+def print_rows(df: DataFrame) -> None:
+    """All rows as tab-separated text, fetched one partition at a time."""
+    print(*df.columns, sep="\t")
+    for row in df.toLocalIterator():
+        print(*row, sep="\t")
+
+
+def print_checks(checks: DataFrame) -> bool:
+    """Prints the results of the data checks; true if one of them failed."""
+    print_rows(checks)
+    return not checks.where(~F.col("passed")).isEmpty()
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="cartwheel")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -55,12 +73,12 @@ def main(argv: list[str] | None = None) -> int:
         p = sub.add_parser(name)
         p.add_argument("--landing", required=True)
         p.add_argument("--root", required=True)
-    p = sub.add_parser("build")
-    p.add_argument("--root", required=True)
+    for name in ("build", "compact"):
+        p = sub.add_parser(name)
+        p.add_argument("--root", required=True)
     p = sub.add_parser("refresh")
     p.add_argument("--landing", required=True)
     p.add_argument("--root", required=True)
-    p.add_argument("--buckets", type=int, default=64)
     p = sub.add_parser("report")
     p.add_argument("--root", required=True)
     p.add_argument("--name", required=True)
@@ -78,19 +96,25 @@ def main(argv: list[str] | None = None) -> int:
                 return 1
         else:
             lines = read_landing_lines(spark, args.landing)
-            for spec in DATASETS:
-                loader.load_dataset(spark, lines, spec, args.root, full_reload=True)
+            failed = sum(loader.load_dataset(spark, lines, spec, args.root, full_reload=True).failed_files for spec in DATASETS)
+            if failed:
+                print(f"{failed} export file(s) were rejected; see the ledger under {args.root}", file=sys.stderr)
+                return 1
+        return 0
+    if args.command == "compact":
+        for kind in state.STATE_KINDS:
+            state.StateTable(spark, state.state_path(args.root, kind), kind).compact()
         return 0
     if args.command == "refresh":
         results = loader.load_landing_folder(spark, args.landing, args.root, raise_on_failure=False)
         tables = {}
-        for result, spec, kind in zip(results, (SESSIONS, PROFILES), (state.SESSION_STATE, state.PROFILE_STATE)):
-            table = state.StateTable(spark, f"{args.root}/state/{spec.name}", kind, args.buckets)
-            table.upsert(loader.rows_of_run(spark, args.root, spec, result.run))
-            tables[spec.name] = table.read()
+        for kind in state.STATE_KINDS:
+            table = state.StateTable(spark, state.state_path(args.root, kind), kind)
+            table.merge_loads(args.root)
+            tables[kind.dataset.name] = table.read()
         built = build.build_from_staging(spark, tables[SESSIONS.name], tables[PROFILES.name], f"{args.root}/models")
-        build.data_quality_suite(built).show(truncate=False)
-        return 1 if sum(r.failed_files for r in results) else 0
+        broken = print_checks(build.data_quality_suite(built))
+        return 1 if broken or sum(r.failed_files for r in results) else 0
     if args.command == "build":
         counts, checks = build.build_all_models(
             spark,
@@ -98,9 +122,8 @@ def main(argv: list[str] | None = None) -> int:
             bronze.read_completed(spark, args.root, PROFILES),
             f"{args.root}/models",
         )
-        counts.show(truncate=False)
-        checks.show(truncate=False)
-        return 0
+        print_rows(counts)
+        return 1 if print_checks(checks) else 0
     fn = getattr(reports, f"report_{args.name}", None)
     if fn is None:
         raise SystemExit(f"unknown report {args.name!r}")
@@ -108,12 +131,12 @@ def main(argv: list[str] | None = None) -> int:
     if args.name == "overview":
         marts = [build.read_model(spark, models_dir, m) for m in
                  ("customer_summary", "product_sales_summary", "channel_sales_summary", "discount_summary")]
-        fn(*marts, args.year, args.status).show(truncate=False)
+        print_rows(fn(*marts, args.year, args.status))
         return 0
     mart = build.read_model(spark, models_dir, _mart_for(args.name))
     sliced = args.name not in ("customer_kpis", "customers_by_tier", "top_customers", "customer_table", "years", "statuses", "default_slice")
     df = fn(mart, args.year, args.status) if sliced else fn(mart)
-    df.show(100, truncate=False)
+    print_rows(df)
     return 0
 
 
