@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.plans import audits, build, insights, reports
+from cartwheel.plans import audits, build, insights, journeys, reports
 from cartwheel.plans.models import ModelSet
 from cartwheel.sinks import bronze, ledger, loader, state
 from cartwheel.sinks.loader import load_dataset, rows_of_run
@@ -375,3 +375,27 @@ def merge_profile_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units bought and returned per SKU and status in 2024."""
     return insights.product_returns(int_session_cart_items(spark, data_dir))
+
+
+# Histories and baskets.
+
+def session_value_net_of_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.session_value_net_of_discounts(stg_customer_sessions(spark, data_dir))
+
+
+def loyalty_tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.loyalty_tier_migration(models(spark, data_dir).bronze_profiles)
+
+
+def revenue_by_tier_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = models(spark, data_dir)
+    return journeys.revenue_by_tier_at_purchase(m.stg_customer_sessions, journeys.loyalty_tier_migration(m.bronze_profiles))
+
+
+def session_stage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = models(spark, data_dir, False)
+    return journeys.session_stage_funnel(m.bronze_sessions, m.stg_customer_sessions)
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.products_bought_together(stg_customer_sessions(spark, data_dir))
