@@ -109,7 +109,7 @@ def report_default_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = models(spark, data_dir)
+    m = models(spark, data_dir).store_staging(new_run_dir(spark, "overview"))
     return reports.report_overview(m.customer_summary, m.product_sales_summary, m.channel_sales_summary, m.discount_summary)
 
 
@@ -285,7 +285,7 @@ def conform_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cdc_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.cdc_event_audit(_lines_by_dataset(spark, data_dir))
+    return audits.cdc_event_audit(_lines_by_dataset(spark, data_dir), new_run_dir(spark, "event-audit"))
 
 
 # Loads into a fresh run folder, starting from the feed's load ledger.

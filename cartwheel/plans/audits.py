@@ -117,17 +117,18 @@ def conform_cast_failures(lines_by_dataset: dict[str, DataFrame]) -> DataFrame:
     return _union([_cast_failures(lines_by_dataset[s.name], s) for s in DATASETS if s.name in lines_by_dataset])
 
 
-def _event_audit(lines: DataFrame, spec: DatasetSpec) -> DataFrame:
+def _event_audit(lines: DataFrame, spec: DatasetSpec, folder: str) -> DataFrame:
     good = good_lines(dataset_lines(lines, spec), spec)
     conformed = dict(zip(spec.column_names, conformed_columns(spec, "raw")))
-    ev = good.select(
+    # The few columns that matter are written once; everything below reads those.
+    good.select(
         "source_file",
-        "line_no",
         F.unhex(F.sha2(F.col("line"), 256)).alias("_h"),
         conformed["id"].alias("id"),
         conformed["__ts_ms"].alias("ts"),
         is_delete_event(conformed["__op"], conformed["__deleted"]).alias("_del"),
-    )
+    ).write.parquet(f"{folder}/{spec.name}")
+    ev = lines.sparkSession.read.parquet(f"{folder}/{spec.name}")
 
     # Per file: events, keyless and deletes.
     base = ev.groupBy("source_file").agg(
@@ -136,17 +137,9 @@ def _event_audit(lines: DataFrame, spec: DatasetSpec) -> DataFrame:
         F.count_if("_del").alias("deletes"),
     )
 
-    # Repeats: copies of a line text seen earlier (by file name, then line
-    # number).  Lines are first counted per text hash and file, so a text
-    # repeated a million times is one row per file before any window.
-    per_text_file = ev.groupBy("_h", "source_file").agg(F.count(F.lit(1)).alias("n"))
-    first_file = F.min("source_file").over(Window.partitionBy("_h"))
-    repeats = (
-        per_text_file.withColumn("_first", first_file)
-        .select("source_file", (F.col("n") - F.when(F.col("source_file") == F.col("_first"), 1).otherwise(0)).alias("r"))
-        .groupBy("source_file")
-        .agg(F.sum("r").alias("repeats"))
-    )
+    # Repeats: copies of a line text seen earlier, by file name.  Each different text is
+    # new once, in its first file; all other events of a file are repeats.
+    new = ev.groupBy("_h").agg(F.min("source_file").alias("source_file")).groupBy("source_file").agg(F.count(F.lit(1)).alias("new"))
 
     # Stale: events older than an event of the same id in an earlier file.  The
     # newest time per id and file is carried forward over earlier files only.
@@ -162,19 +155,19 @@ def _event_audit(lines: DataFrame, spec: DatasetSpec) -> DataFrame:
         .agg(F.sum("n").alias("stale"))
     )
 
-    out = base.join(repeats, "source_file", "left").join(stale, "source_file", "left")
+    out = base.join(new, "source_file", "left").join(stale, "source_file", "left")
     return out.select(
         F.lit(spec.name).alias("dataset"),
         "source_file",
         F.col("events").cast("bigint"),
         F.col("keyless").cast("bigint"),
         F.col("deletes").cast("bigint"),
-        F.coalesce(F.col("repeats"), F.lit(0)).cast("bigint").alias("repeats"),
+        (F.col("events") - F.coalesce(F.col("new"), F.lit(0))).cast("bigint").alias("repeats"),
         F.coalesce(F.col("stale"), F.lit(0)).cast("bigint").alias("stale"),
     )
 
 
-def cdc_event_audit(lines_by_dataset: dict[str, DataFrame]) -> DataFrame:
+def cdc_event_audit(lines_by_dataset: dict[str, DataFrame], folder: str) -> DataFrame:
     """Per loaded file: events, keyless events, deletes, redelivered copies and
-    stale (late, older) events."""
-    return _union([_event_audit(lines_by_dataset[s.name], s) for s in DATASETS if s.name in lines_by_dataset])
+    stale (late, older) events.  ``folder`` holds the events' keys and times."""
+    return _union([_event_audit(lines_by_dataset[s.name], s, folder) for s in DATASETS if s.name in lines_by_dataset])

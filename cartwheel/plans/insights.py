@@ -7,8 +7,6 @@ which Spark limits per map task before the shuffle.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,14 +31,6 @@ def _sliced_lines(cart_items: DataFrame, year: int, status: str) -> DataFrame:
     return _lines(cart_items).where(in_slice(F.col("order_year"), F.col("order_status"), year, status))
 
 
-def one_row(**metrics: DataFrame) -> DataFrame:
-    """Combine single-value aggregates (each a one-row, one-column DataFrame) into
-    one row, by a union and one aggregate rather than a cross join."""
-    tagged = [df.select(F.lit(name).alias("_k"), F.col(df.columns[0]).cast("double").alias("_v")) for name, df in metrics.items()]
-    union = reduce(lambda a, b: a.unionByName(b), tagged)
-    return union.agg(*[F.max(F.when(F.col("_k") == name, F.col("_v"))).alias(name) for name in metrics])
-
-
 def tier_revenue(customer_mart: DataFrame, year: int = DEFAULT_YEAR, status: str = DEFAULT_STATUS) -> DataFrame:
     """Spend, distinct customers and sessions per loyalty tier in the slice."""
     s = slice_mart(customer_mart, year, status)
@@ -193,24 +183,20 @@ def session_conversion_by_year(stg_sessions: DataFrame) -> DataFrame:
 def entity_reconciliation(stg_sessions: DataFrame, stg_profiles: DataFrame) -> DataFrame:
     """Anonymous sessions, sessions naming an unknown profile, and profiles that
     never shopped.  Sessions are first counted per customer, so the hot
-    store-counter account is one row before any join."""
-    per_customer = (
-        stg_sessions.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    profile_ids = stg_profiles.select("customer_id")
-    orphans = per_customer.join(profile_ids, "customer_id", "left_anti")
-    without_sessions = profile_ids.join(per_customer, "customer_id", "left_anti")
-    row = one_row(
-        sessions=stg_sessions.agg(F.count(F.lit(1))),
-        anonymous_sessions=stg_sessions.agg(F.count_if(F.col("customer_id").isNull())),
-        orphan_sessions=orphans.agg(F.coalesce(F.sum("n"), F.lit(0))),
-        orphan_customers=orphans.agg(F.count(F.lit(1))),
-        profiles=stg_profiles.agg(F.count(F.lit(1))),
-        profiles_without_sessions=without_sessions.agg(F.count(F.lit(1))),
+    store-counter account is one row before the join; one aggregate then reads
+    everything off the two matched lists."""
+    per_customer = stg_sessions.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
+    both = per_customer.join(stg_profiles.select("customer_id", F.lit(True).alias("known")), "customer_id", "full")
+    anonymous, orphan = F.col("customer_id").isNull(), F.col("customer_id").isNotNull() & F.col("known").isNull()
+    total = lambda rows: F.coalesce(F.sum(F.when(rows, F.col("n"))), F.lit(0)).cast("bigint")
+    return both.agg(
+        total(F.lit(True)).alias("sessions"),
+        total(anonymous).alias("anonymous_sessions"),
+        total(orphan).alias("orphan_sessions"),
+        F.count_if(orphan).alias("orphan_customers"),
+        F.count("known").alias("profiles"),
+        F.count_if(F.col("known") & F.col("n").isNull()).alias("profiles_without_sessions"),
     )
-    return row.select(*[F.col(c).cast("bigint").alias(c) for c in row.columns])
 
 
 def customer_active_offers_count(stg_profiles: DataFrame) -> DataFrame:

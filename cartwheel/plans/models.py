@@ -50,6 +50,14 @@ class ModelSet:
         profiles = bronze_from_lines(profile_lines, PROFILES) if profile_lines is not None else None
         return cls(sessions, profiles)
 
+    def store_staging(self, folder: str) -> "ModelSet":
+        """Writes the two staging models under ``folder`` and reads them from there, for
+        jobs that combine several marts: the raw lines are then parsed once."""
+        for name in ("stg_customer_sessions", "stg_profiles"):
+            getattr(self, name).write.parquet(f"{folder}/{name}")
+            setattr(self, name, self.bronze_sessions.sparkSession.read.parquet(f"{folder}/{name}"))
+        return self
+
     def _profiles(self) -> DataFrame:
         if self.bronze_profiles is None:
             raise ValueError("this model needs bronze profiles")

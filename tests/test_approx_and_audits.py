@@ -126,8 +126,8 @@ def brute_force_audit(files):
     return out
 
 
-def test_cdc_event_audit_matches_brute_force(spark):
-    got = audits.cdc_event_audit({SESSIONS.name: lines_df(spark, AUDIT_FILES)})
+def test_cdc_event_audit_matches_brute_force(spark, scratch_dir):
+    got = audits.cdc_event_audit({SESSIONS.name: lines_df(spark, AUDIT_FILES)}, scratch_dir)
     rows = {r.source_file: (r.events, r.keyless, r.deletes, r.repeats, r.stale) for r in got.collect()}
     assert rows == brute_force_audit(AUDIT_FILES)
 
