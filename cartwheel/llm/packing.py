@@ -29,6 +29,16 @@ from pyspark.sql import functions as F
 from cartwheel.llm.tokens import encoder
 
 
+#: Documents or pieces whose ids a task handles together.
+ROWS = 2_000
+
+
+def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS):
+            yield batch.slice(at, ROWS)
+
+
 def combinations_filling(window: int) -> np.ndarray:
     """Every way to fill the window with two or three lengths, as rows of three
     lengths in ascending order (the first is 0 where there are two)."""
@@ -144,7 +154,7 @@ def cut_documents(
         encode = encoder(tokenizer)
         size, seen = encode.dtype.itemsize, np.zeros(window, np.int64)
         end = np.array([end_id], encode.dtype).tobytes()
-        for batch in batches:
+        for batch in in_slices(batches):
             of, pieces = [], []
             for i, ids in enumerate(encode.encode(batch["text"].to_pylist())):
                 ids += end
@@ -196,7 +206,7 @@ def pack(
     size = encoder(tokenizer).dtype.itemsize
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             of, placed = [], []
             remainder = batch["remainder"].to_numpy()
             nth = batch["nth"].to_numpy() + batch["before"].to_numpy()

@@ -31,7 +31,7 @@ NOT_PLAIN = re.compile(r"[^\t-\r -~À-ÖØ-öø-ſ‐-‧]")
 CONTROLS = bytes([*range(9), *range(14, 32), 127])
 RUNS = (b"  ", b"\n ", b"\t ", b"\r ", b"\v ", b"\f ")
 #: Pieces remembered by a worker process; beyond it the memory starts afresh.
-KNOWN_PIECES = 500_000
+KNOWN_PIECES = 400_000
 #: Characters of text that are split at a time.
 BLOCK_CHARS = 8_000_000
 #: Marks the first word of a text, which has no space before it.

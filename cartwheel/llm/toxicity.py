@@ -42,7 +42,7 @@ PREFIXES = (4, 5)
 #: ASCII letters and digits stay, and so does everything beyond ASCII.
 WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 #: Characters of text that are split at a time.
-BLOCK_CHARS = 12_000_000
+BLOCK_CHARS = 4_000_000
 
 
 def features_of(words: pa.StringArray) -> np.ndarray:
