@@ -88,9 +88,12 @@ def find_passages(
 
     rarity = found.groupBy("shingle").agg(F.count("*").alias("documents"))
     window = ["item", "window", "n_words"]
-    rarest = windows.join(rarity, "shingle", "left").groupBy(*window).agg(
+    # Written, so that its size is known: it mostly fits a broadcast, and a shingle that
+    # very many documents share then stays where it is.
+    windows.join(rarity, "shingle", "left").groupBy(*window).agg(
         F.min(F.struct(F.coalesce("documents", F.lit(0)).alias("documents"), "shingle", "place")).alias("first"), F.count("*").alias("shingles")
-    ).where("first.documents > 0").select(*window, "first.shingle", "first.place", "shingles")
+    ).where("first.documents > 0").select(*window, "first.shingle", "first.place", "shingles").write.parquet(f"{folder}/rarest")
+    rarest = spark.read.parquet(f"{folder}/rarest")
     candidates = found.join(rarest, "shingle").where("at >= place").select(
         "digest", (F.col("at") - F.col("place")).alias("start"), *window, "shingles"
     )
