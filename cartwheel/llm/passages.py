@@ -22,6 +22,8 @@ passages are cut into single runs, for which step 3 says everything.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -102,12 +104,13 @@ def find_anchors(words: pa.Array, bounds: np.ndarray, window: int) -> tuple[np.n
     return starts, runs, anchor[starts].view(np.int64), np.logical_or.reduceat(tied & whole, starts)
 
 
-def repeated_runs(passages: list[list[str]], window: int) -> list[np.ndarray]:
-    """For each of several different passages, which of its runs occur more than once."""
+def repeated_runs(passages: list[list[str]], asked: list[int], window: int) -> list[np.ndarray]:
+    """For each of the passages numbered in ``asked``, which of its runs occur more than
+    once in all of ``passages``, which differ from each other."""
     flat = pa.array([w for p in passages for w in [*p, ""]]).dictionary_encode()
     text = flat.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-    counts = np.array([len(p) - window + 1 for p in passages])
-    begins = np.cumsum([0, *(len(p) + 1 for p in passages[:-1])])
+    counts = np.array([len(passages[i]) - window + 1 for i in asked])
+    begins = np.cumsum([0, *(len(p) + 1 for p in passages[:-1])])[asked]
     starts = np.repeat(begins - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
     found = FMIndex(text, window).repeated(text, starts, window)
     return np.split(found, np.cumsum(counts)[:-1])
@@ -168,26 +171,33 @@ def find_repeats(docs: DataFrame, folder: str, window: int = 35, text: str = "te
     different = spark.read.parquet(f"{folder}/different")
     crowded = different.groupBy("anchor").count().where(F.col("count") > CROWD).select("anchor")
 
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            yield from zip(*(batch[c].to_pylist() for c in ("anchor", "copies", "id", "passage")))
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found() -> pa.RecordBatch:
-            hit = [(i, as_spans(r)) for i, r in zip(ids, repeated_runs(members, window)) if r.any()]
+            # Passages with copies are in the index, but are repeated anyway.
+            asked = [i for i, (_, copies, _, _) in enumerate(shard) if copies == 1]
+            runs = repeated_runs([p.split(" ") for *_, p in shard], asked, window) if asked else []
+            hit = [(shard[i][2], as_spans(r)) for i, r in zip(asked, runs) if r.any()]
             return pa.RecordBatch.from_arrays([pa.array([i for i, _ in hit], pa.binary()), pa.array([s for _, s in hit], SPANS_ARROW)], ["id", "spans"])
 
-        ids, members, size, last = [], [], 0, None
-        for batch in batches:
-            for anchor, own, passage in zip(*(batch[c].to_pylist() for c in ("anchor", "id", "passage"))):
-                if anchor != last and size >= SHARD_WORDS:
-                    yield found()
-                    ids, members, size = [], [], 0
-                last = anchor
-                ids.append(own)
-                members.append(passage.split(" "))
-                size += len(members[-1])
-        if members:
+        shard, size = [], 0
+        for _, same_anchor in groupby(rows(batches), key=itemgetter(0)):
+            group = list(same_anchor)
+            if len(group) == 1 and group[0][1] > 1:
+                continue
+            shard += group
+            size += sum(p.count(" ") for *_, p in group)
+            if size >= SHARD_WORDS:
+                yield found()
+                shard, size = [], 0
+        if shard:
             yield found()
 
     in_shards = (
-        different.join(crowded, "anchor", "left_anti").select("anchor", "id", "passage")
+        different.join(crowded, "anchor", "left_anti").select("anchor", "copies", "id", "passage")
         .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(search, f"id binary, spans {SPANS}")
     )
     words = F.split("passage", " ")
