@@ -56,5 +56,6 @@ def test_sliced_report_prunes_year_partitions(spark, small_dir, scratch_dir):
 
 
 def test_line_scan_reads_only_needed_columns(spark, small_dir):
-    text = plan(jobs.list_source_files(spark, small_dir))
-    assert "ReadSchema: struct<path:string,size_bytes:bigint>" in text
+    assert "ReadSchema: struct<path:string,size_bytes:bigint>" in plan(jobs.pending_files(spark, small_dir))
+    scans = [x for x in plan(jobs.stg_customer_sessions(spark, small_dir)).splitlines() if "ReadSchema" in x]
+    assert scans and all("line_no" not in x.split("ReadSchema")[1] for x in scans)
