@@ -13,6 +13,9 @@ containment join, done with a prefix filter:
 3. The place of that shingle fixes where the window would have to start.  The candidate
    is verified by looking up each of the window's other shingles at its exact place.
 
+Windows are told apart by their words alone.  Which items have a window is looked up once
+it is found, so items may share keys, or have none.
+
 Everything runs as DataFrame operations.  Shingles are compared by 64-bit hashes, and a
 window only counts where all of its overlapping shingles agree at once.
 """
@@ -49,18 +52,22 @@ def shingles_of(words: Column, widths: list[int]) -> Column:
 
 
 def item_windows(items: DataFrame, size: int, key: str, text: str) -> DataFrame:
-    """One row for each shingle of each window: ``item``, ``window`` (its first word),
-    ``n_words`` of the window, ``place`` of the shingle in it, ``shingle``."""
+    """One row for each window of each item: ``item``, ``window`` (a digest of its words)
+    and ``words``."""
     words = items.select(F.col(key).cast("string").alias("item"), words_of(F.col(text)).alias("words")).where(F.size("words") > 0)
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - size, F.lit(0)))
-    windows = words.select("item", "words", F.explode(starts).alias("window")).select(
-        "item", "window", F.slice("words", F.col("window") + 1, size).alias("words")
-    )
+    windows = words.select("item", "words", F.explode(starts).alias("start")).select("item", F.slice("words", F.col("start") + 1, size).alias("words"))
+    return windows.select("item", F.md5(F.array_join("words", " ")).alias("window"), "words")
+
+
+def window_shingles(windows: DataFrame) -> DataFrame:
+    """One row for each shingle of each different window: ``window``, ``n_words`` of the
+    window, ``place`` of the shingle in it, ``shingle``."""
     width = F.least(F.size("words"), F.lit(SHINGLE))
     by_width = [F.when(width == w, shingles_of(F.col("words"), [w])) for w in range(1, SHINGLE + 1)]
-    return windows.select("item", "window", F.size("words").alias("n_words"), width.alias("width"), F.explode(F.coalesce(*by_width)).alias("s")).select(
-        "item", "window", "n_words", "width", F.col("s.at").alias("place"), "s.shingle"
-    )
+    return windows.select("window", "words").distinct().select(
+        "window", F.size("words").alias("n_words"), width.alias("width"), F.explode(F.coalesce(*by_width)).alias("s")
+    ).select("window", "n_words", "width", F.col("s.at").alias("place"), "s.shingle")
 
 
 def find_passages(
@@ -76,7 +83,9 @@ def find_passages(
     go to ``folder``, which all executors must reach.
     """
     spark = docs.sparkSession
-    item_windows(items, size, item_key, item_text).distinct().write.parquet(f"{folder}/windows")
+    of_items = item_windows(items, size, item_key, item_text)
+    of_items.select("window", "item").distinct().write.parquet(f"{folder}/items")
+    window_shingles(of_items).write.parquet(f"{folder}/windows")
     windows = spark.read.parquet(f"{folder}/windows")
     widths = [r["width"] for r in windows.select("width").distinct().collect()] or [SHINGLE]
     source = F.coalesce(F.col(text), F.lit(""))
@@ -87,7 +96,7 @@ def find_passages(
     found = spark.read.parquet(f"{folder}/shingles")
 
     rarity = found.groupBy("shingle").agg(F.count("*").alias("documents"))
-    window = ["item", "window", "n_words"]
+    window = ["window", "n_words"]
     # Written, so that its size is known: it mostly fits a broadcast, and a shingle that
     # very many documents share then stays where it is.
     windows.join(rarity, "shingle", "left").groupBy(*window).agg(
@@ -97,15 +106,13 @@ def find_passages(
     candidates = found.join(rarest, "shingle").where("at >= place").select(
         "digest", (F.col("at") - F.col("place")).alias("start"), *window, "shingles"
     )
-    same_window = [candidates[c].eqNullSafe(windows[c]) for c in window]
-    wanted = candidates.join(windows, same_window).select(
-        "digest", "start", candidates["item"], candidates["window"], candidates["n_words"], "shingles", (F.col("start") + F.col("place")).alias("at"), "shingle"
-    )
+    wanted = candidates.join(windows, window).select("digest", "start", *window, "shingles", (F.col("start") + F.col("place")).alias("at"), "shingle")
     verified = (
         wanted.join(found, ["digest", "at", "shingle"]).groupBy("digest", "start", *window, "shingles").count()
         .where(F.col("count") == F.col("shingles"))
     )
-    return rows.select("key", "digest", F.size("words").alias("n_words")), verified.select("digest", F.col("start").alias("at"), "n_words", "item")
+    passages = verified.join(spark.read.parquet(f"{folder}/items"), "window").select("digest", F.col("start").alias("at"), "n_words", "item")
+    return rows.select("key", "digest", F.size("words").alias("n_words")), passages
 
 
 def contamination(docs: DataFrame, items: DataFrame, folder: str, size: int = 10, **columns: str) -> DataFrame:

@@ -51,6 +51,15 @@ def test_documents_that_hold_passages(spark, make_docs, run_dir, odd_texts):
     assert sorted(str(r["doc_id"]) for r in clean) == sorted(str(w[0]) for w in wanted if not w[2])
 
 
+def test_items_that_share_a_key_or_have_none(spark, make_docs, run_dir):
+    items = [(key, " ".join(f"{name}{n}" for n in range(10))) for key, name in ((1, "a"), (1, "b"), (None, "c"), (None, "d"))]
+    docs = make_docs([(n, f"so {text} it is") for n, (_, text) in enumerate(items)] + [(4, "so it is")])
+    items_table = spark.createDataFrame(items, "item_id long, text string")
+    found = contamination(docs, items_table, f"{run_dir}/all").collect()
+    assert sorted(tuple(r) for r in found) == [(0, 13, 10, ["1"]), (1, 13, 10, ["1"]), (2, 13, 10, []), (3, 13, 10, []), (4, 3, 0, [])]
+    assert [r["doc_id"] for r in drop_contaminated(docs, items_table, f"{run_dir}/clean").collect()] == [4]
+
+
 def test_nothing_to_search(spark, make_docs, run_dir):
     items = spark.createDataFrame([(1, None)], "item_id long, text string")
     found = contamination(make_docs([(1, "a b"), (2, None)]), items, f"{run_dir}/items").collect()
