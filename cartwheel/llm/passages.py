@@ -89,14 +89,19 @@ def find_anchors(words: pa.Array, bounds: np.ndarray, window: int) -> tuple[np.n
         phrase = phrase * np.uint64(0x9E3779B97F4A7C15) + hashed[n : n + len(phrase)]
     phrase = (phrase ^ phrase >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
     phrase ^= phrase >> np.uint64(32)
-    # The lowest bits give way to the place, counted up and down, to see ties.
-    place, low = np.arange(len(phrase), dtype=np.uint64) & np.uint64(63), np.uint64(63)
+    # The lowest bits give way to the place, counted up and down, to see ties.  They tell
+    # apart all places in two neighbouring runs.
+    low = np.uint64(max(64, 1 << (window - PHRASE + 1).bit_length()) - 1)
+    place = np.arange(len(phrase), dtype=np.uint64) & low
     first = _slide(phrase & ~low | place, window - PHRASE + 1)
     last = _slide(phrase & ~low | low - place, window - PHRASE + 1)
     anchor, tied = first & ~low, (first & low) != low - (last & low)
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     whole = text[: len(anchor)] == text[window - 1 :]
     new = np.append(True, (anchor[1:] != anchor[:-1]) | (text[1 : len(anchor)] != text[: len(anchor) - 1]))
+    # Neighbouring runs can also pass from one copy of the phrase to the next, with no run
+    # that holds both.
+    tied |= ~new & np.append(False, first[1:] != first[:-1])
     starts = np.flatnonzero(whole & (new | ~np.append(False, whole[:-1])))
     if not len(starts):
         return none, none, none, none.astype(bool)

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from cartwheel.llm import passages
 from cartwheel.llm.fmindex import FMIndex
@@ -47,6 +48,25 @@ def test_repeated_runs_are_removed(make_docs, run_dir, odd_texts, monkeypatch):
         assert sorted(tuple(r) for r in found) == wanted
 
 
+def test_texts_that_recur_at_any_distance(make_docs, run_dir):
+    period = 35 - passages.PHRASE + 1
+    texts = [" ".join(f"p{n}w{i}" for i in range(n)) for n in range(period - 2, period + 10)]
+    texts = [" ".join([t] * 3) for t in texts]
+    found = remove_repeats(make_docs(enumerate(texts)), run_dir, window=35).collect()
+    assert sorted(tuple(r) for r in found) == [(n, *r) for n, r in enumerate(plain_removal(texts, 35))]
+    assert all(r["n_removed"] == r["n_words"] for r in found)
+
+
+def test_passages_know_of_a_phrase_that_recurs():
+    for window in (12, 35, 71, 72, 100):
+        for period in range(passages.PHRASE, window + 5):
+            words, bounds = passages.split_words(pa.array([" ".join([f"w{i}" for i in range(period)] * 3)]))
+            if len(words) < window + period:
+                continue
+            _, _, anchor, tied = passages.find_anchors(words, bounds, window)
+            assert len(np.unique(anchor)) < len(anchor) or tied.any(), (window, period)
+
+
 def test_nothing_repeated_and_no_documents(make_docs, run_dir):
     found = remove_repeats(make_docs([(None, "a b"), (1, None), (1, "a b")]), f"{run_dir}/few").collect()
     assert sorted((tuple(r) for r in found), key=str) == sorted([(None, 2, 0, "a b"), (1, 0, 0, ""), (1, 2, 0, "a b")], key=str)
