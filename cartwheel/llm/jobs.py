@@ -50,14 +50,15 @@ def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Packs all documents into sequences of 1024 tokens; one row per piece of a
     document, with the checksum of its ids."""
-    return packed(documents(spark, data_dir))
+    return packed(documents(spark, data_dir)).drop("ids")
 
 
 def packed(docs: DataFrame) -> DataFrame:
-    """The places of all pieces of ``docs`` in sequences of 1024 tokens."""
+    """All pieces of ``docs`` in sequences of 1024 tokens: their places, and their ids as
+    little-endian unsigned 32-bit integers."""
     pieces = pack(docs, new_run_dir(docs.sparkSession, "packing"), default_tokenizer())
     return pieces.select(
-        F.col("key").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+        F.col("key").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "ids"
     )
 
 

@@ -58,7 +58,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The packed sequences of the documents that pass all stages."""
+    """The packed sequences of the documents that pass all stages: one row per piece of a
+    document, with its token ids and its place in a sequence."""
     folder = new_run_dir(spark, "pipeline")
     docs = jobs.documents(spark, data_dir)
     for number, (_, stage) in enumerate(STAGES):

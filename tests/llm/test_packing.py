@@ -5,6 +5,7 @@ from collections import defaultdict
 import numpy as np
 
 from cartwheel.llm.packing import combinations_filling, make_plan, pack, repeat_counts
+from corpus_pipeline import pack_sequences
 
 
 def packed_rows(docs, folder, tokenizer, window):
@@ -41,6 +42,13 @@ def test_every_id_is_packed_once(make_docs, run_dir, odd_texts, plain_ids, token
         assert [i for _, ids in sorted(pieces[key].items()) for i in ids] == plain_ids(text)
 
 
+def test_pipeline_ends_with_the_token_ids(spark, make_docs, plain_ids):
+    texts = ["some words", "more of them " * 700]
+    rows = pack_sequences(spark, make_docs(enumerate(texts)), "").orderBy("doc_id", "start").collect()
+    for key, text in enumerate(texts):
+        assert [i for r in rows if r["doc_id"] == key for i in np.frombuffer(r["ids"], "<u4").tolist()] == plain_ids(text)
+
+
 def test_repeated_and_missing_ids_and_no_documents(make_docs, run_dir, tokenizer):
     rows = packed_rows(make_docs([(1, "a b"), (1, "a b"), (None, "c")]), f"{run_dir}/few", tokenizer, 1024)
     check_sequences(rows, 1024)
