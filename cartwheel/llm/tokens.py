@@ -5,6 +5,9 @@ it, a run of digits, of punctuation or of white space) and never merges across
 them.  The ids of a text are therefore the ids of its pieces in a row.  A batch of
 texts is split at its spaces, each different word is encoded once, and numpy puts
 the ids of the words back in place; pieces stay known from batch to batch.
+
+Added tokens, such as the end of a text, are found before that cut and have ids of their
+own.  The few texts that spell one out are encoded by the library as a whole.
 """
 
 from __future__ import annotations
@@ -58,10 +61,10 @@ class Encoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
+        self.added = [t["content"] for t in spec.get("added_tokens") or []]
         cut = spec.get("pre_tokenizer") or {}
         self.by_piece = (
             cut.get("type") == "ByteLevel" and cut.get("use_regex", True)
@@ -109,14 +112,20 @@ class Encoder:
         bounds = np.concatenate([[0], ends])[split.offsets.to_numpy()].tolist()
         return [flat[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
 
+    def _by_library(self, texts: list[str]) -> list[bytes]:
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, self.dtype).tobytes() for e in encoded]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each whole text, as the bytes of a little-endian array of ``dtype``."""
         if not self.by_piece:
-            encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            return [np.array(e.ids, self.dtype).tobytes() for e in encoded]
+            return self._by_library(texts)
         out: list[bytes] = [b""] * len(texts)
         block, chars = [], 0
         for i, text in enumerate(texts):
+            if any(token in text for token in self.added):
+                out[i] = self._by_library([text])[0]
+                continue
             if not _plain(text):
                 out[i] = b"".join(map(self._piece, PIECES.findall(text)))
                 continue

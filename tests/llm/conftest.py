@@ -1,8 +1,9 @@
 from __future__ import annotations
 
 import pytest
+from tokenizers import Tokenizer
 
-from cartwheel.llm.tokens import default_tokenizer, encoder
+from cartwheel.llm.tokens import default_tokenizer
 from cartwheel.workspace import new_run_dir
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
@@ -31,7 +32,7 @@ def tokenizer():
 @pytest.fixture(scope="session")
 def plain_ids(tokenizer):
     """The ids of a text as the tokenizers library gives them, with the end id."""
-    library = encoder(tokenizer).tokenizer
+    library = Tokenizer.from_file(tokenizer)
     return lambda text: [*library.encode(text or "", add_special_tokens=False).ids, 0]
 
 
