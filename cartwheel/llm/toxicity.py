@@ -147,14 +147,16 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = 12_000, key: str
     """Fits the classifier to the documents that ``labels`` covers.
 
     At most ``most_rows`` labelled keys are used, those with the smallest hashes, which
-    bounds what reaches the driver.  Null labels and keys are left out; a key labelled
+    bounds what reaches the driver.  Of several documents with one key the longest counts,
+    and of equally long ones the last in alphabetical order.  Null labels and keys are left out; a key labelled
     more than once counts as toxic if most of its labels say so.
     """
     chosen = (
         labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).groupBy(F.col(key).alias("key"))
         .agg((F.avg(label) > 0.5).cast("int").alias("label")).orderBy(F.xxhash64("key"), "key").limit(most_rows)
     )
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(chosen), "key").select("label", "text")
+    found = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(chosen), "key")
+    rows = found.groupBy("key", "label").agg(F.max(F.struct(F.length("text").alias("length"), "text")).alias("longest")).select("label", "longest.text")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -41,6 +41,13 @@ def test_held_out_texts_are_told_apart_whatever_group_they_mention(spark, make_d
     assert about("muslim") < 0.3 and abs(about("muslim") - about("christian")) < 0.1
 
 
+def test_a_repeated_key_counts_once(spark, make_docs, monkeypatch):
+    monkeypatch.setattr("cartwheel.llm.toxicity.fit", lambda rows: rows)
+    docs = make_docs([(1, "a")] * 50 + [(1, "some longer text"), (1, None), (2, "b")]).repartition(3)
+    rows = train(docs, spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, toxic int"))
+    assert sorted((label, own) for label, own, _ in rows) == [(0, document_features({"b"})), (1, document_features({"some", "longer", "text"}))]
+
+
 def test_swaps_lower_the_weight_of_groups():
     own = lambda text: document_features(set(plain(text).decode().split()))
     swapped = lambda text: own(text.replace("muslim", "christian")) if "muslim" in text else None
