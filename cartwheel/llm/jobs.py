@@ -1,7 +1,8 @@
 """Ready-made jobs over a folder of corpus tables.
 
 Each takes a ``SparkSession`` and the folder holding ``documents`` (doc_id, text,
-lang, source, n_chars), ``labels`` and ``benchmark`` as Parquet tables, works on whole
+lang, source, n_chars), ``labels``, ``benchmark``, ``conversations`` and ``pages`` as
+Parquet tables, works on whole
 tables and whole texts, and returns a DataFrame.  Tables and files made on the way go
 to the session's shared folder, see :mod:`cartwheel.workspace`.
 """
@@ -11,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.llm.alignment import align_tokens, link_counts, score_links, token_pair
+from cartwheel.llm.conversations import conversation_turns, end_digests, prefix_nodes
 from cartwheel.llm.decontaminate import contamination
 from cartwheel.llm.exact import find_copies
 from cartwheel.llm.maxent import score_texts
@@ -20,8 +23,9 @@ from cartwheel.llm.passages import remove_repeats
 from cartwheel.llm.records import read_records, write_records
 from cartwheel.llm.sharding import assign_shards
 from cartwheel.llm.simhash import near_copies
-from cartwheel.llm.tokens import default_tokenizer
+from cartwheel.llm.tokens import default_tokenizer, piece_tokenizer
 from cartwheel.llm.toxicity import Toxicity, toxicity, train
+from cartwheel.llm.warc import read_archives, write_archives
 from cartwheel.workspace import new_run_dir
 
 
@@ -151,3 +155,50 @@ def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(
         F.col("key").alias("doc_id"), (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def with_shared_openings(turns: DataFrame) -> DataFrame:
+    """Conversations (see :func:`conversation_turns`) in groups of twenty that open alike: the
+    first 0 to 3 turns of each are replaced by those of the group's first conversation."""
+    opening = F.coalesce((F.crc32(F.col("conv_id").cast("string").cast("binary")) % 4).cast("int"), F.lit(0))
+    own = turns.select("conv_id", (F.col("conv_id") - F.col("conv_id") % 20).alias("first_id"), "turns", opening.alias("opening"))
+    firsts = turns.select(F.col("conv_id").alias("first_id"), F.slice("turns", 1, 3).alias("first_turns"))
+    head = F.slice(F.coalesce("first_turns", F.array().cast(turns.schema["turns"].dataType)), F.lit(1), F.col("opening"))
+    rest = F.slice("turns", F.col("opening") + 1, F.size("turns"))
+    return own.join(firsts, "first_id", "left").select("conv_id", F.concat(head, rest).alias("turns"))
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every different beginning of the conversations: how many start with it, and how many
+    words a training job saves by reading it once."""
+    folder = new_run_dir(spark, "conversations")
+    turns = conversation_turns(spark.read.parquet(f"{data_dir}/conversations.parquet"))
+    with_shared_openings(turns).write.parquet(f"{folder}/conversations")
+    conversations = spark.read.parquet(f"{folder}/conversations")
+    nodes = prefix_nodes(conversations, folder)
+    return nodes.join(end_digests(conversations), "node", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("ends_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("ends_sha256"),
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all pages to web archives and reports from the archives what became of each."""
+    folder = new_run_dir(spark, "archives")
+    write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), folder)
+    return read_archives(spark, folder).select(F.col("key").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary match in every document, and
+    how usual those matches are in the corpus."""
+    folder = new_run_dir(spark, "alignment")
+    vocabularies = default_tokenizer(), piece_tokenizer()
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    aligned = align_tokens(documents(spark, data_dir), *vocabularies)
+    aligned.select(F.col("key").alias("doc_id"), "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), digest, "links").write.option(
+        "compression", "zstd"
+    ).parquet(f"{folder}/links")
+    aligned = spark.read.parquet(f"{folder}/links")
+    scored = score_links(aligned, link_counts(aligned), len(token_pair(*vocabularies).pieces_b))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -57,14 +57,16 @@ def _plain(text: str) -> bool:
 
 
 class Encoder:
-    """Encodes texts to little-endian unsigned ids of ``dtype``."""
+    """Encodes texts to little-endian unsigned ids of ``dtype``; without ``added_tokens``, those
+    that a text spells out are plain text."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, added_tokens: bool = True):
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = not added_tokens
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
-        self.added = [t["content"] for t in spec.get("added_tokens") or []]
+        self.added = [t["content"] for t in spec.get("added_tokens") or []] if added_tokens else []
         cut = spec.get("pre_tokenizer") or {}
         self.by_piece = (
             cut.get("type") == "ByteLevel" and cut.get("use_regex", True)
@@ -151,3 +153,8 @@ def encoder(path: str) -> Encoder:
 def default_tokenizer() -> str:
     """The byte-level BPE file in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def piece_tokenizer() -> str:
+    """The sentencepiece model in the same folder."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
