@@ -8,6 +8,7 @@ is parsed on its own.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -56,6 +57,33 @@ def is_json_string(doc: Column, key: str) -> Column:
     return F.when(doc.rlike(f'"{key}"\\s*:\\s*"'), ~reduce(lambda a, b: a | b, fits)).otherwise(False)
 
 
+# A string that holds an object's text, maybe after white space, maybe escaped.
+_OBJECT_IN_STRING = r'"(\s|\\[nrtf]|\\u00[0-9A-Fa-f]{2})*(\{|\\u007[Bb])'
+
+
+def json_objects(doc: Column, fields: Sequence[str], inner: str | None = None, inner_fields: Sequence[str] = ()) -> tuple[Column, Column]:
+    """The named ``fields`` of each element of a JSON array, and the ``inner_fields`` of the object
+    under its key ``inner``: two arrays of structs of text, NULL when the document is no array.
+
+    Only objects have fields; a string that holds an object's text has none.  Parsing element by
+    element cannot tell the two apart, so the rare documents with such a string are read by path."""
+
+    def by_path(names: Sequence[str], below: str = "") -> Column:
+        return F.transform(
+            json_elements(doc),
+            lambda _, i: F.struct(*[F.call_function("get_json_object", doc, F.concat(F.lit("$["), i, F.lit(f"]{below}.{n}"))).alias(n) for n in names]),
+        )
+
+    in_string = doc.rlike(_OBJECT_IN_STRING)
+    parsed = F.transform(json_elements(doc), lambda x: json_fields(x, *fields))
+    elements = F.when(in_string, by_path(fields)).otherwise(parsed)
+    if inner is None:
+        return elements, elements
+    return elements, F.when(in_string, by_path(inner_fields, f".{inner}")).otherwise(
+        F.transform(parsed, lambda x: json_fields(x[inner], *inner_fields))
+    )
+
+
 # Keys of a session's attributes object.
 SESSION_ATTRIBUTE_KEYS = (
     "Channel",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.casts import to_double, to_integer
 from cartwheel.functions.exprs import line_revenue
-from cartwheel.functions.json import CART_LINE_KEYS, PRODUCT_ATTRIBUTE_KEYS, json_elements, json_fields
+from cartwheel.functions.json import CART_LINE_KEYS, PRODUCT_ATTRIBUTE_KEYS, json_elements, json_objects
 from cartwheel.operators.nested import explode_json_entries, explode_json_scalars
 
 PRODUCT_COLUMNS = ("sku", "product_name", "brand_name", "category", "department", "product_type", "country_state")
@@ -36,8 +36,7 @@ def cart_lines(cartitems: Column) -> Column:
     Each element is parsed on its own (one odd element never blanks the
     others), once; its product attributes object is parsed once more; the two
     are then zipped into one typed struct per line."""
-    lines = F.transform(json_elements(cartitems), lambda x: json_fields(x, *CART_LINE_KEYS))
-    products = F.transform(lines, lambda y: json_fields(y["attributes"], *PRODUCT_ATTRIBUTE_KEYS))
+    lines, products = json_objects(cartitems, CART_LINE_KEYS, "attributes", PRODUCT_ATTRIBUTE_KEYS)
 
     def typed(line: Column, product: Column) -> Column:
         return F.struct(
@@ -63,7 +62,7 @@ def cart_totals(cartitems: Column) -> Column:
     shuffle) from a parse of each element's quantity and price only:
     ``n_lines``; ``quantity`` and ``revenue`` sum the non-NULL values (NULL when
     there are none).  Casts are those of the cart-line model."""
-    parsed = F.transform(json_elements(cartitems), lambda x: json_fields(x, "quantity", "price"))
+    parsed, _ = json_objects(cartitems, ("quantity", "price"))
     typed = F.transform(
         parsed, lambda e: F.struct(to_integer(e["quantity"], "int").alias("q"), to_double(e["price"]).alias("p"))
     )

@@ -7,6 +7,9 @@ landing folder read by Spark.
 
 from __future__ import annotations
 
+import posixpath
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,11 +38,35 @@ def dataset_lines(lines: DataFrame, spec: DatasetSpec) -> DataFrame:
     return lines.where(is_dataset_file(F.col("source_file"), spec))
 
 
-def _relative_path(file_path: Column, root: str) -> Column:
-    root = root.rstrip("/") + "/"
-    decoded = F.url_decode(file_path)
-    start = F.instr(decoded, F.lit(root)) + F.lit(len(root))
-    return F.substring(decoded, start, F.lit(1 << 30))
+# Scheme and authority of a path, as in "s3://bucket".
+_SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+
+
+def resolve_folder(spark: SparkSession, folder: str) -> str:
+    """The folder's absolute path on its file system, without ``..`` and ``.`` steps."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    scheme = re.match(_SCHEME, path)
+    start = scheme.end() if scheme else 0
+    return path[:start] + posixpath.normpath(path[start:])
+
+
+def literal_path(path: str) -> str:
+    """A path that Spark's readers take as it is, whatever pattern characters it holds."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
+
+
+def relative_path(path: Column, folder: str) -> Column:
+    """The part of a file's path below ``folder``, a result of :func:`resolve_folder`."""
+    root = re.sub(_SCHEME, "", folder).rstrip("/") + "/"
+    path = F.regexp_replace(path, _SCHEME, "")
+    outside = F.raise_error(F.concat(F.lit(f"not in {root}: "), path))
+    return F.when(path.startswith(root), F.substring(path, len(root) + 1, 1 << 30)).otherwise(outside)
+
+
+def read_path(metadata_path: Column) -> Column:
+    """The plain path of a file, whose name Spark's readers report URL-encoded except for ``+``."""
+    return F.url_decode(F.replace(metadata_path, F.lit("+"), F.lit("%2B")))
 
 
 def read_landing_lines(
@@ -57,12 +84,12 @@ def read_landing_lines(
     which gives exact 1-based line numbers for audits of bounded files.  A final
     newline adds no line; a zero-byte file gives no lines.
     """
-    root = landing_dir.rstrip("/")
+    root = resolve_folder(spark, landing_dir)
     if files is not None and not files:
         return spark.createDataFrame([], "source_file string, line_no int, line string")
-    paths = landing_dir if files is None else [f"{root}/{f}" for f in files]
+    paths = literal_path(root) if files is None else [literal_path(f"{root}/{f}") for f in files]
     reader = spark.read.option("recursiveFileLookup", True) if files is None else spark.read
-    source = _relative_path(F.col("_metadata.file_path"), landing_dir).alias("source_file")
+    source = relative_path(read_path(F.col("_metadata.file_path")), root).alias("source_file")
     if not line_numbers:
         text = reader.text(paths)
         return text.select(source, F.lit(None).cast("int").alias("line_no"), F.regexp_replace("value", "\r$", "").alias("line"))
@@ -87,14 +114,15 @@ def list_landing_folder(spark: SparkSession, landing_dir: str) -> DataFrame:
     Only file metadata is read, never content.  Spark's binary-file source skips
     zero-byte files, so those are missing from this listing.
     """
+    root = resolve_folder(spark, landing_dir)
     listing = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", True)
-        .load(landing_dir)
+        .load(literal_path(root))
         .select("path", "length", "modificationTime")
     )
     return listing.select(
-        _relative_path(F.col("path"), landing_dir).alias("path"),
+        relative_path(F.col("path"), root).alias("path"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
     )
