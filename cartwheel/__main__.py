@@ -5,16 +5,18 @@ Commands:
 * ``ingest  --landing DIR --root DIR``   load new export files of every dataset
   (sessions, then profiles) from an NDJSON landing folder into bronze under
   ``--root``, honouring and updating the load ledger; exits 1 if a file was
-  rejected.
+  rejected.  ``--datasets FILE`` adds the datasets declared in a JSON file.
+* ``current --root DIR --datasets FILE --name NAME``  merge what was loaded of a declared
+  dataset, and print the current row of each key.
 * ``reload  --landing DIR --root DIR``   forget the load history and reload every
   export file; exits 1 if a file was rejected.
 * ``build   --root DIR``                  rebuild the ten models from bronze under
-  ``ROOT/models`` and run the data checks; prints row counts and check results, and
-  exits 1 if a check failed.
+  ``ROOT/models`` and run the data checks; prints which years of each mart changed and the
+  check results, and exits 1 if a check failed.
 * ``refresh --landing DIR --root DIR``   the incremental run: load new files,
   merge every load that the session and profile state tables under ``ROOT/state``
-  lack, then rebuild the models from those tables and run the checks; exits 1 if a
-  file was rejected or a check failed.
+  lack, rebuild the models from those tables, run the checks and print which years of
+  each mart changed; exits 1 if a file was rejected or a check failed.
 * ``compact --root DIR``                  rewrite the state tables in one piece, after
   many refreshes.
 * ``report  --root DIR --name NAME [--year Y --status S]``  print all rows of one
@@ -29,9 +31,9 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.plans import build, reports
-from cartwheel.sinks import bronze, loader, state
-from cartwheel.sources.datasets import DATASETS, PROFILES, SESSIONS
+from cartwheel.plans import build, reports, staging
+from cartwheel.sinks import bronze, loader, models, state
+from cartwheel.sources.datasets import DATASETS, PROFILES, SESSIONS, read_declarations
 from cartwheel.sources.lines import read_landing_lines
 
 _MART_OF_REPORT = {
@@ -73,6 +75,10 @@ def main(argv: list[str] | None = None) -> int:
         p = sub.add_parser(name)
         p.add_argument("--landing", required=True)
         p.add_argument("--root", required=True)
+        p.add_argument("--datasets")
+    p = sub.add_parser("current")
+    for option in ("--root", "--datasets", "--name"):
+        p.add_argument(option, required=True)
     for name in ("build", "compact"):
         p = sub.add_parser(name)
         p.add_argument("--root", required=True)
@@ -87,16 +93,21 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"cartwheel-{args.command}").getOrCreate()
+    declared = read_declarations(args.datasets) if getattr(args, "datasets", None) else ()
+    if args.command == "current":
+        spec = {spec.name: spec for spec in declared}[args.name]
+        print_rows(state.current_rows(spark, args.root, spec))
+        return 0
     if args.command in ("ingest", "reload"):
         if args.command == "ingest":
             try:
-                loader.load_landing_folder(spark, args.landing, args.root)
+                loader.load_landing_folder(spark, args.landing, args.root, datasets=(*DATASETS, *declared))
             except loader.LoadFailed as failure:
                 print(failure, file=sys.stderr)
                 return 1
         else:
             lines = read_landing_lines(spark, args.landing)
-            failed = sum(loader.load_dataset(spark, lines, spec, args.root, full_reload=True).failed_files for spec in DATASETS)
+            failed = sum(loader.load_dataset(spark, lines, spec, args.root, full_reload=True).failed_files for spec in (*DATASETS, *declared))
             if failed:
                 print(f"{failed} export file(s) were rejected; see the ledger under {args.root}", file=sys.stderr)
                 return 1
@@ -107,27 +118,19 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.command == "refresh":
         results = loader.load_landing_folder(spark, args.landing, args.root, raise_on_failure=False)
-        tables = {}
-        for kind in state.STATE_KINDS:
-            table = state.StateTable(spark, state.state_path(args.root, kind), kind)
-            table.merge_loads(args.root)
-            tables[kind.dataset.name] = table.read()
-        built = build.build_from_staging(spark, tables[SESSIONS.name], tables[PROFILES.name], f"{args.root}/models")
-        broken = print_checks(build.data_quality_suite(built))
+        report = models.refresh(spark, args.root)
+        print_rows(report.changes.orderBy("mart", "order_year"))
+        broken = print_checks(report.checks)
         return 1 if broken or sum(r.failed_files for r in results) else 0
     if args.command == "build":
-        counts, checks = build.build_all_models(
-            spark,
-            bronze.read_completed(spark, args.root, SESSIONS),
-            bronze.read_completed(spark, args.root, PROFILES),
-            f"{args.root}/models",
-        )
-        print_rows(counts)
-        return 1 if print_checks(checks) else 0
+        sessions, profiles = (bronze.read_completed(spark, args.root, spec) for spec in (SESSIONS, PROFILES))
+        report = models.replace_models(spark, args.root, staging.stg_customer_sessions(sessions), staging.stg_profiles(profiles))
+        print_rows(report.changes.orderBy("mart", "order_year"))
+        return 1 if print_checks(report.checks) else 0
     fn = getattr(reports, f"report_{args.name}", None)
     if fn is None:
         raise SystemExit(f"unknown report {args.name!r}")
-    models_dir = f"{args.root}/models"
+    models_dir = models.current_folder(spark, args.root)
     if args.name == "overview":
         marts = [build.read_model(spark, models_dir, m) for m in
                  ("customer_summary", "product_sales_summary", "channel_sales_summary", "discount_summary")]

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,6 +57,29 @@ def is_json_string(doc: Column, key: str) -> Column:
     return F.when(doc.rlike(f'"{key}"\\s*:\\s*"'), ~reduce(lambda a, b: a | b, fits)).otherwise(False)
 
 
+_ALLOW_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+
+def with_variant(df: DataFrame, name: str, doc: Column) -> DataFrame:
+    """``df`` with the JSON text ``doc`` as the VARIANT column ``name``, which keeps JSON types.  Of a
+    repeated key the last value counts; by default such a document would give NULL, so the setting
+    is on while the column is added."""
+    conf = df.sparkSession.conf
+    before = conf.get(_ALLOW_REPEATED_KEYS)
+    conf.set(_ALLOW_REPEATED_KEYS, "true")
+    try:
+        return df.withColumn(name, F.try_parse_json(doc))
+    finally:
+        conf.set(_ALLOW_REPEATED_KEYS, before)
+
+
+def json_type(value: Column) -> Column:
+    """The JSON type of a VARIANT value: null, boolean, number, string, array or object."""
+    kind = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
+    names = {"VOID": "null", "BOOLEAN": "boolean", "STRING": "string", "ARRAY": "array", "OBJECT": "object"}
+    return F.coalesce(F.create_map(*[F.lit(x) for pair in names.items() for x in pair])[kind], F.lit("number"))
+
+
 # A string that holds an object's text, maybe after white space, maybe escaped.
 _OBJECT_IN_STRING = r'"(\s|\\[nrtf]|\\u00[0-9A-Fa-f]{2})*(\{|\\u007[Bb])'
 

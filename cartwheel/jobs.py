@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cartwheel.plans import audits, build, insights, journeys, reports
 from cartwheel.plans.models import ModelSet
 from cartwheel.sinks import bronze, ledger, loader, state
+from cartwheel.sinks import models as stored_models
 from cartwheel.sinks.loader import load_dataset, rows_of_run
 from cartwheel.sources.conform import bronze_from_lines
 from cartwheel.sources.datasets import PROFILES, SESSIONS
@@ -284,6 +285,10 @@ def conform_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.conform_cast_failures(_lines_by_dataset(spark, data_dir))
 
 
+def discover_feed_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.discover_feed_schema(_lines_by_dataset(spark, data_dir))
+
+
 def cdc_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.cdc_event_audit(_lines_by_dataset(spark, data_dir), new_run_dir(spark, "event-audit"))
 
@@ -372,6 +377,20 @@ def merge_profile_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def refresh_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A scheduled run over models that hold the COMPLETED files: loads the other files, updates the
+    models and returns which years of each mart changed."""
+    root = new_run_dir(spark, "refresh")
+    lines = _lines_by_dataset(spark, data_dir)
+    done = _completed_files(spark, data_dir)
+    ledger.seed(spark, root, ingestion_runs(spark, data_dir).where(F.col("status") != ledger.COMPLETED))
+    earlier = {name: table.join(done, "source_file", "left_semi") for name, table in lines.items()}
+    for delivered in (earlier, lines):
+        loader.run_ingestion(spark, delivered, root, raise_on_failure=False)
+        report = stored_models.refresh(spark, root)
+    return report.changes
+
+
 def product_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units bought and returned per SKU and status in 2024."""
     return insights.product_returns(int_session_cart_items(spark, data_dir))

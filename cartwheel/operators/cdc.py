@@ -1,37 +1,25 @@
 """Current state of CDC entities.
 
 The newest event per business key wins as a whole row; versions are never
-merged.  Ranking: greater event time first, a NULL time below any value; on
-equal times a delete wins; remaining ties are broken by the given columns so
-the result is deterministic.
+merged.  Events are ranked by the given columns in turn, the greatest value
+first and NULL below any value.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def rank_order(ts: str, is_delete: str, tiebreak: Sequence[str] = ()) -> list[Column]:
-    """Ordering of events of one key, best first."""
-    return [F.col(ts).desc_nulls_last(), F.col(is_delete).desc(), *[F.col(c).desc_nulls_last() for c in tiebreak]]
-
-
-def latest_per_key(
-    df: DataFrame,
-    key: str,
-    ts: str,
-    is_delete: str,
-    tiebreak: Sequence[str] = (),
-) -> DataFrame:
-    """Rows with a non-NULL ``key``, one per key: the best-ranked event.
+def latest_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Rows with a non-NULL ``key``, one per key: the best by the columns ``order``.
 
     ``row_number() = 1`` lets Spark insert a partial per-partition group limit
     before the shuffle, so at most one row per key and map task is exchanged.
     """
-    w = Window.partitionBy(key).orderBy(*rank_order(ts, is_delete, tiebreak))
+    w = Window.partitionBy(key).orderBy(*[F.col(c).desc_nulls_last() for c in order])
     return (
         df.where(F.col(key).isNotNull())
         .withColumn("_rank", F.row_number().over(w))

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.exprs import is_delete_event
+from cartwheel.functions.json import json_type, with_variant
 from cartwheel.operators.ranking import global_row_number
-from cartwheel.sources.conform import conformed_columns, file_status, good_lines, validate_lines
+from cartwheel.sources.conform import conformed_columns, file_status, good_lines, validate_lines, without_bad_files
 from cartwheel.sources.datasets import DATASETS, DatasetSpec
 from cartwheel.sources.lines import dataset_lines, is_dataset_file
 
@@ -39,7 +40,7 @@ def list_source_files(landing: DataFrame) -> DataFrame:
     ).where(F.col("dataset").isNotNull())
     ranked = global_row_number(files, ["dataset", "file_name"], "_n")
     firsts = ranked.groupBy("dataset").agg(F.min("_n").alias("_first"))
-    out = ranked.join(firsts, "dataset")
+    out = ranked.join(F.broadcast(firsts), "dataset")  # one row per dataset
     return out.select(
         "dataset", "file_name", "size_bytes",
         (F.col("_n") - F.col("_first") + 1).cast("int").alias("load_order"),
@@ -171,3 +172,36 @@ def cdc_event_audit(lines_by_dataset: dict[str, DataFrame], folder: str) -> Data
     """Per loaded file: events, keyless events, deletes, redelivered copies and
     stale (late, older) events.  ``folder`` holds the events' keys and times."""
     return _union([_event_audit(lines_by_dataset[s.name], s, folder) for s in DATASETS if s.name in lines_by_dataset])
+
+
+def discover_feed_schema(lines_by_dataset: dict[str, DataFrame]) -> DataFrame:
+    """What the good export files really hold: per dataset and key, top-level or inside the object
+    ``attributes`` (as ``attributes.KEY``), the lines that have it by the JSON type of its value.
+
+    ``loaded`` is false for keys that the load drops.  Declared columns that no line has are listed
+    with zero lines."""
+    found = []
+    for name, lines in lines_by_dataset.items():
+        spec = {s.name: s for s in DATASETS}[name]
+        own = dataset_lines(lines, spec)
+        parsed = with_variant(without_bad_files(own, validate_lines(own)), "doc", F.col("line"))
+
+        def typed(path: str, prefix: str) -> Column:
+            entries = F.map_entries(F.try_variant_get("doc", path, "map<string,variant>"))
+            keys = F.transform(entries, lambda e: F.struct(F.concat(F.lit(prefix), e["key"]).alias("path"), json_type(e["value"]).alias("type")))
+            return F.coalesce(keys, F.array().cast("array<struct<path:string,type:string>>"))
+
+        keys = parsed.select("source_file", F.explode(F.concat(typed("$", ""), typed("$.attributes", "attributes."))).alias("k"))
+        keys = keys.select("k.path", "k.type", "source_file")
+        declared = lines.sparkSession.createDataFrame([(c, None, None) for c in spec.column_names], keys.schema)
+        counts = [F.count_if(F.col("type") == t).alias(f"{t}s") for t in ("null", "boolean", "number", "string", "array", "object")]
+        found.append(
+            keys.unionAll(declared).groupBy("path").agg(
+                F.count("type").alias("lines"), *counts, F.min("source_file").alias("first_file"), F.max("source_file").alias("last_file")
+            ).select(
+                F.lit(name).alias("dataset"), "path",
+                (F.col("path").isin(*spec.column_names) | F.col("path").startswith("attributes.")).alias("loaded"),
+                "lines", "nulls", "booleans", "numbers", "strings", "arrays", "objects", "first_file", "last_file",
+            )
+        )
+    return _union(found)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,18 +34,29 @@ NOT_NULL_TESTS = (
 )
 UNIQUE_TESTS = (("stg_customer_sessions", "session_id"),)
 
+# Figures of each model taken while it was written: its rows, and the NULLs of each tested column.
+Measured = dict[str, dict[str, int]]
+
 
 def model_path(target: str, name: str) -> str:
     return f"{target}/{name}"
 
 
-def write_model(df: DataFrame, target: str, name: str) -> DataFrame:
-    """Write one model (fully replaced) and return it read back from its table."""
+def write_model(df: DataFrame, target: str, name: str, measured: Measured | None = None) -> DataFrame:
+    """Write one model (fully replaced) and return it read back from its table.  Its figures are
+    put into ``measured``."""
+    schema = df.schema
+    if measured is not None:
+        seen = Observation(name)
+        nulls = [F.count_if(F.col(c).isNull()).alias(c) for c in dict(NOT_NULL_TESTS).get(name, ())]
+        df = df.observe(seen, F.count(F.lit(1)).alias("rows"), *nulls)
     writer = df.write.mode("overwrite")
     if name in PARTITIONED_BY_YEAR:
         writer = writer.partitionBy("order_year")
     writer.parquet(model_path(target, name))
-    return read_model(df.sparkSession, target, name, schema=df.schema)
+    if measured is not None:
+        measured[name] = seen.get
+    return read_model(df.sparkSession, target, name, schema=schema)
 
 
 def write_schemas(spark: SparkSession, target: str, schemas: dict[str, T.StructType]) -> None:
@@ -90,7 +101,9 @@ def load_models(spark: SparkSession, target: str) -> dict[str, DataFrame]:
     return {name: read_model(spark, target, name, _COLUMNS[name], schemas[name]) for name in MODEL_NAMES}
 
 
-def build_models(spark: SparkSession, bronze_sessions: DataFrame, bronze_profiles: DataFrame, target: str) -> dict[str, DataFrame]:
+def build_models(
+    spark: SparkSession, bronze_sessions: DataFrame, bronze_profiles: DataFrame, target: str, measured: Measured | None = None
+) -> dict[str, DataFrame]:
     """Write all ten models under ``target``, each fully replaced, layer by
     layer, ranking every bronze event; returns them read back from their tables."""
     return build_from_staging(
@@ -98,16 +111,19 @@ def build_models(spark: SparkSession, bronze_sessions: DataFrame, bronze_profile
         staging.stg_customer_sessions(bronze_sessions),
         staging.stg_profiles(bronze_profiles),
         target,
+        measured,
     )
 
 
-def build_from_staging(spark: SparkSession, stg_sessions: DataFrame, stg_profiles: DataFrame, target: str) -> dict[str, DataFrame]:
+def build_from_staging(
+    spark: SparkSession, stg_sessions: DataFrame, stg_profiles: DataFrame, target: str, measured: Measured | None = None
+) -> dict[str, DataFrame]:
     """Write all ten models under ``target`` from current-state sessions and
     profiles (computed, or kept up to date by upserts); returns them read back."""
     built: dict[str, DataFrame] = {}
 
     def write(name: str, df: DataFrame) -> DataFrame:
-        built[name] = write_model(df.select(*_COLUMNS[name]), target, name)
+        built[name] = write_model(df.select(*_COLUMNS[name]), target, name, measured)
         return built[name]
 
     sessions = write("stg_customer_sessions", stg_sessions)
@@ -124,17 +140,15 @@ def build_from_staging(spark: SparkSession, stg_sessions: DataFrame, stg_profile
     return {name: built[name].select(*_COLUMNS[name]) for name in MODEL_NAMES}
 
 
-def model_row_counts(built: dict[str, DataFrame]) -> DataFrame:
-    """One row per model: ``model, row_count`` (one job for all ten)."""
-    return union_all(
-        [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("model"), "row_count") for name, df in built.items()]
-    )
-
-
-def data_quality_suite(built: dict[str, DataFrame]) -> DataFrame:
+def data_quality_suite(built: dict[str, DataFrame], measured: Measured | None = None) -> DataFrame:
     """The fourteen declared tests: ``model, column_name, test, failures, passed``.
-    Each model's not-null tests share one pass over the model."""
-    results = [not_null_failures(built[model], model, cols) for model, cols in NOT_NULL_TESTS]
+    Not-null tests of models ``measured`` while they were written need no second pass over
+    them; those of other models share one."""
+    if measured is None:
+        results = [not_null_failures(built[model], model, cols) for model, cols in NOT_NULL_TESTS]
+    else:
+        rows = [(model, c, "not_null", measured[model][c]) for model, cols in NOT_NULL_TESTS for c in cols]
+        results = [next(iter(built.values())).sparkSession.createDataFrame(rows, "model string, column_name string, test string, failures bigint")]
     results += [unique_failures(built[model], model, col) for model, col in UNIQUE_TESTS]
     return with_passed(union_all(results))
 
@@ -144,7 +158,9 @@ def build_all_models(
 ) -> tuple[DataFrame, DataFrame]:
     """Rebuild the models, then run the data checks on the written tables and
     store their results next to the models.  Returns ``(row counts, checks)``."""
-    built = build_models(spark, bronze_sessions, bronze_profiles, target)
-    checks = data_quality_suite(built)
+    measured: Measured = {}
+    built = build_models(spark, bronze_sessions, bronze_profiles, target, measured)
+    checks = data_quality_suite(built, measured)
     checks.write.mode("overwrite").parquet(f"{target}/data_checks")
-    return model_row_counts(built), spark.read.parquet(f"{target}/data_checks")
+    counts = spark.createDataFrame([(name, measured[name]["rows"]) for name in MODEL_NAMES], "model string, row_count bigint")
+    return counts, spark.read.parquet(f"{target}/data_checks")

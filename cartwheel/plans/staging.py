@@ -46,7 +46,7 @@ def with_rank_columns(bronze: DataFrame) -> DataFrame:
 
 def latest_events(bronze: DataFrame) -> DataFrame:
     """Newest bronze event per non-NULL ``id``, with its ranking columns."""
-    return latest_per_key(with_rank_columns(bronze), "id", "_ts", "_del", ["_src"])
+    return latest_per_key(with_rank_columns(bronze), "id", RANK_COLUMNS)
 
 
 def session_rows(events: DataFrame) -> DataFrame:

@@ -2,11 +2,16 @@
 
 A dataset is a target table, the file-name prefix of its export files and an
 ordered list of declared columns.  Each column has a *kind* that decides how the
-raw JSON value is conformed (see :mod:`cartwheel.functions.casts`).
+raw JSON value is conformed (see :mod:`cartwheel.functions.casts`).  Its business
+key and the columns that order the versions of one key decide which version is current.
+
+Another feed is added by declaring it, here or in a JSON file that the command line is
+given (see :func:`read_declarations`); loading it needs no further code.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import types as T
@@ -30,8 +35,18 @@ class DatasetSpec:
     name: str
     prefix: str
     columns: tuple[tuple[str, str], ...]
+    key: str = "id"
+    # The version of a key with the greatest values in these columns, compared in turn, is current.
+    order: tuple[str, ...] = ("__ts_ms",)
     suffix: str = ".json"
 
+    def __post_init__(self) -> None:
+        kinds = dict(self.columns)
+        if unknown := set(kinds.values()) - KIND_TYPES.keys():
+            raise ValueError(f"dataset {self.name}: unknown column kinds {sorted(unknown)}")
+        if missing := {self.key, *self.order} - kinds.keys():
+            raise ValueError(f"dataset {self.name}: {sorted(missing)} not among its columns")
+
     @property
     def column_names(self) -> list[str]:
         return [c for c, _ in self.columns]
@@ -95,8 +110,10 @@ PROFILES = DatasetSpec(
 DATASETS = (SESSIONS, PROFILES)
 
 
-def dataset_by_name(name: str) -> DatasetSpec:
-    for spec in DATASETS:
-        if spec.name == name:
-            return spec
-    raise KeyError(f"unknown dataset {name!r}")
+def read_declarations(path: str) -> tuple[DatasetSpec, ...]:
+    """Datasets declared in a JSON file: a list of objects with ``name``, ``prefix``, ``columns``
+    (name to kind, in order), ``key`` and ``order`` (a list of columns)."""
+    with open(path, encoding="utf-8") as f:
+        return tuple(
+            DatasetSpec(d["name"], d["prefix"], tuple(d["columns"].items()), d["key"], tuple(d["order"])) for d in json.load(f)
+        )
