@@ -92,7 +92,11 @@ def find_passages(
     rows = docs.select(F.col(key).alias("key"), F.md5(source).alias("digest"), words_of(F.col(text)).alias("words"))
 
     found = rows.select("digest", F.explode(shingles_of(F.col("words"), widths)).alias("s")).select("digest", "s.*")
-    found.join(windows.select("shingle").distinct(), "shingle").distinct().write.parquet(f"{folder}/shingles")
+    # Written, so that the size of the benchmark's shingles is known: they mostly fit a broadcast.  Equal
+    # texts are merged in a step of their own, as one dealt by shingle could not split a common one.
+    windows.select("shingle").distinct().write.parquet(f"{folder}/wanted")
+    found.join(spark.read.parquet(f"{folder}/wanted"), "shingle").write.parquet(f"{folder}/held")
+    spark.read.parquet(f"{folder}/held").distinct().write.parquet(f"{folder}/shingles")
     found = spark.read.parquet(f"{folder}/shingles")
 
     rarity = found.groupBy("shingle").agg(F.count("*").alias("documents"))

@@ -135,10 +135,9 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one of 64 shards that each document goes to.  The text is part of the key, so
-    that documents without an id are spread as well."""
+    """The one of 64 shards that each document goes to, by its id; texts are not read."""
     names = [f"shard-{n:02}" for n in range(64)]
-    return assign_shards(documents(spark, data_dir), names, ["doc_id", "text"]).select("doc_id", "slot", "shard")
+    return assign_shards(documents(spark, data_dir).select("doc_id"), names, ["doc_id"])
 
 
 def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,18 +28,20 @@ WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 @dataclass(frozen=True)
 class Notice:
     """Words that announce a license, the label they give, and how many characters may
-    be wrong.  Short notices must match exactly, or other words would pass for them."""
+    be wrong.  Very short notices must match exactly, or other words would pass for them.  Of
+    those that ordinary phrases resemble, one of the ``telling`` words must be there unchanged."""
 
     words: str
     label: str
     errors: int
+    telling: tuple[str, ...] = ()
 
 
 NOTICES = (
     Notice("gnu general public license", "gpl", 3),
-    Notice("apache license", "apache", 1),
+    Notice("apache license", "apache", 1, ("apache",)),
     Notice("cc by", "cc-by", 0),
-    Notice("mit license", "mit", 1),
+    Notice("mit license", "mit", 1, ("mit",)),
     Notice("cc by nc", "cc-by-nc", 0),
     Notice("cc by sa", "cc-by-sa", 0),
     Notice("cc by nd", "cc-by-nd", 0),
@@ -48,10 +50,10 @@ NOTICES = (
     Notice("gnu affero general public license", "agpl", 3),
     Notice("mozilla public license", "mpl", 2),
     Notice("eclipse public license", "epl", 2),
-    Notice("bsd license", "bsd", 1),
+    Notice("bsd license", "bsd", 1, ("bsd",)),
     Notice("redistribution and use in source and binary forms", "bsd", 5),
     Notice("permission is hereby granted free of charge", "mit", 4),
-    Notice("all rights reserved", "all-rights-reserved", 2),
+    Notice("all rights reserved", "all-rights-reserved", 2, ("rights", "right")),
 )
 SPANS = "array<struct<notice: string, label: string, first_word: long, last_word: long, errors: int, text: string>>"
 SPANS_ARROW = pa.list_(pa.struct([
@@ -90,6 +92,8 @@ class NoticeFinder:
                 if not match:
                     continue
                 start, after = match.start() + 1, match.end() - 1
+                if notice.telling and not any(b" %s " % word.encode() in plain[start - 1 : after + 1] for word in notice.telling):
+                    continue
                 near = bisect_left(equal, start - len(exact) + 1)
                 if near < len(equal) and equal[near] < after:
                     continue

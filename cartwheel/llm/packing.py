@@ -198,7 +198,10 @@ def pack(
     full = F.when(F.col("remainder") == 0, F.col("length") / window).otherwise(1).cast("long")
     counts = pieces.groupBy("remainder", "part").agg(F.sum(full).alias("pieces"))
     before = Window.partitionBy("remainder").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("remainder", "part", F.coalesce(F.sum("pieces").over(before), F.lit(0)).alias("before"))
+    # Written, so that their size, a row for each length and task, is known to the join: while they fit a
+    # broadcast, the token ids stay where they are.
+    counts.select("remainder", "part", F.coalesce(F.sum("pieces").over(before), F.lit(0)).alias("before")).write.parquet(f"{folder}/offsets")
+    offsets = docs.sparkSession.read.parquet(f"{folder}/offsets")
     histogram = np.zeros(window, np.int64)
     for row in counts.groupBy("remainder").agg(F.sum("pieces").alias("pieces")).collect():
         histogram[row["remainder"]] = row["pieces"]

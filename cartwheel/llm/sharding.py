@@ -40,7 +40,8 @@ def lookup_table(shards: list[str], slots: int = SLOTS) -> list[int]:
 
 
 def assign_shards(docs: DataFrame, shards: list[str], keys: list[str], slots: int = SLOTS) -> DataFrame:
-    """``docs`` with the columns ``slot`` and ``shard`` added (replaced if there).
+    """``docs`` with the columns ``slot`` and ``shard`` added.  Columns of ``docs`` that have
+    one of these names, in whatever case, are kept as ``input_`` and their name.
 
     Rows that agree in all ``keys`` get the same shard.  Nulls are keys like any other,
     so add a column that tells such rows apart if there may be many.
@@ -48,6 +49,11 @@ def assign_shards(docs: DataFrame, shards: list[str], keys: list[str], slots: in
     names = [(slot, shards[n]) for slot, n in enumerate(lookup_table(shards, slots))]
     table = docs.sparkSession.createDataFrame(names, "slot int, shard string")
     slot = F.pmod(F.xxhash64(*keys), F.lit(slots)).cast("int")
-    return docs.drop("shard").withColumn("slot", slot).join(F.broadcast(table), "slot").select(
-        *[F.col(f"`{c}`") for c in docs.columns if c not in ("slot", "shard")], "slot", "shard"
+    names = []
+    for name in docs.columns:
+        while name.lower() in ("slot", "shard", *(n.lower() for n in names)):
+            name = f"input_{name}"
+        names.append(name)
+    return docs.select("*", slot.alias("slot of the row")).toDF(*names, "slot").join(F.broadcast(table), "slot").select(
+        *[F.col(f"`{n}`") for n in names], "slot", "shard"
     )

@@ -33,6 +33,7 @@ def test_notices_with_wrong_characters():
     assert labels("under the MIT Licence") == [("mit", 1, 2, 3)]
     assert labels("an Apache Lcense. Apache License") == [("apache", 1, 1, 2), ("apache", 0, 3, 4)]
     assert labels("All right reserved") == [("all-rights-reserved", 1, 0, 2)]
+    assert labels("a bad license, use it license free, all lights reserved, the apace license") == []
     assert labels("a driving license, a public house, summit licenses galore") == []
 
 

@@ -28,10 +28,17 @@ def test_wrong_tables_are_refused():
 
 def test_documents_are_spread_and_stay_whole(spark, make_docs):
     rows = [(i % 3_000, f"text {i % 3_000}") for i in range(6_000)] + [(None, f"no id {i}") for i in range(2_000)] + [(None, None)]
-    docs = make_docs(rows).withColumnRenamed("lang", "slot").withColumnRenamed("source", "shard")
-    found = assign_shards(docs, SHARDS, ["doc_id", "text"]).collect()
+    found = assign_shards(make_docs(rows), SHARDS, ["doc_id", "text"]).collect()
     assert sorted(((r["doc_id"], r["text"]) for r in found), key=str) == sorted(rows, key=str)
     assert max(Counter(r["shard"] for r in found).values()) < 1.3 * len(rows) / 10
     placed = {(r["doc_id"], r["text"], r["shard"]) for r in found}
     assert len(placed) == len(set(rows))
     assert assign_shards(make_docs([]), SHARDS, ["doc_id"]).collect() == []
+
+
+def test_columns_of_the_same_name_are_kept(make_docs):
+    docs = make_docs([(1, "a")]).withColumnsRenamed({"lang": "Shard", "source": "input_shard"})
+    found = assign_shards(docs, SHARDS, ["doc_id"])
+    assert found.columns == ["doc_id", "text", "input_Shard", "input_input_shard", "n_chars", "slot", "shard"]
+    (row,) = found.collect()
+    assert (row["input_Shard"], row["input_input_shard"]) == ("en", "made") and row["shard"] in SHARDS
