@@ -33,31 +33,38 @@ OFFSET = 4
 
 def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The indexes, in ascending offset arrays ``a`` and ``b``, of the offsets they share."""
+    # A last offset that both have ends every walk, and what follows it differs, which ends every run.
+    last = np.iinfo(np.int32).max
+    a, b = np.append(a, [last, -1]).astype(np.int32), np.append(b, [last, -2]).astype(np.int32)
     run_a, run_b, ends_a, ends_b = a.tobytes(), b.tobytes(), a.tolist(), b.tolist()
     starts, stops, shifts = [], [], []
-    i, j, n, m = 0, 0, len(ends_a), len(ends_b)
-    while i < n and j < m:
-        if ends_a[i] != ends_b[j]:
-            # An irregular group: up to the next offset that both have.
-            while i < n and j < m and ends_a[i] != ends_b[j]:
-                if ends_a[i] < ends_b[j]:
-                    i += 1
-                else:
-                    j += 1
-            if i == n or j == m:
-                break
-        start, step = i, 1
+    i, j, stop = 0, 0, len(ends_a) - 1
+    while i < stop:
+        end_a, end_b = ends_a[i], ends_b[j]
+        # An irregular group: up to the next offset that both have.
+        while end_a != end_b:
+            if end_a < end_b:
+                i += 1
+                end_a = ends_a[i]
+            else:
+                j += 1
+                end_b = ends_b[j]
+        starts.append(i)
+        # Jump over the stretch that matches one to one.
         i, j = i + 1, j + 1
-        while run_a[i * OFFSET : (i + step) * OFFSET] == run_b[j * OFFSET : (j + step) * OFFSET] and i + step <= n and j + step <= m:
-            i, j, step = i + step, j + step, step * 2
-        while step > 1:
-            step //= 2
-            if run_a[i * OFFSET : (i + step) * OFFSET] == run_b[j * OFFSET : (j + step) * OFFSET] and i + step <= n and j + step <= m:
-                i, j = i + step, j + step
-        starts.append(start)
+        if ends_a[i] == ends_b[j]:
+            at, other, step = i * OFFSET, j * OFFSET, OFFSET
+            while run_a[at : at + step] == run_b[other : other + step]:
+                at, other, step = at + step, other + step, step * 2
+            while step > OFFSET:
+                step //= 2
+                if run_a[at : at + step] == run_b[other : other + step]:
+                    at, other = at + step, other + step
+            i, j = at // OFFSET, other // OFFSET
         stops.append(i)
         shifts.append(j - i)
     first, lengths = np.array(starts, np.int64), np.array(stops, np.int64) - np.array(starts, np.int64)
+    lengths[-1] -= 1
     at_a = np.arange(lengths.sum()) + np.repeat(first - (np.cumsum(lengths) - lengths), lengths)
     return at_a, at_a + np.repeat(np.array(shifts, np.int64), lengths)
 
@@ -95,7 +102,7 @@ class TokenPair:
         n_b = np.array([len(b) if fit else 0 for b, fit in zip(ids_b, fits)], np.int64)
         # Both token rows of a text end together, so all texts of the block can be aligned as one.
         a = np.concatenate([np.zeros(0, np.int64), *[ids for ids, fit in zip(ids_a, fits) if fit]]).astype(np.int64)
-        b = np.array([i for ids, fit in zip(ids_b, fits) if fit for i in ids], np.int64)
+        b = np.concatenate([np.zeros(0, np.int64), *[np.array(ids, np.int64) for ids, fit in zip(ids_b, fits) if fit]])
         last_a, last_b = common_ends(np.cumsum(self.length_a[a], dtype=np.int32), np.cumsum(self.length_b[b], dtype=np.int32))
         links = (a[last_a] * len(self.length_b) + b[last_b]).astype("<u8")
         # In the text of the groups, the tokens of A in a group come before those of B.
