@@ -30,13 +30,16 @@ from cartwheel.llm.tokens import encoder
 
 
 #: Documents or pieces whose ids a task handles together.
-ROWS = 2_000
+ROWS = 1_000
 
 
 def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches cut into slices.  Memory that a slice needed is given back after it, as worker
+    processes live on while other stages run."""
     for batch in batches:
         for at in range(0, batch.num_rows, ROWS):
             yield batch.slice(at, ROWS)
+            pa.default_memory_pool().release_unused()
 
 
 def combinations_filling(window: int) -> np.ndarray:

@@ -79,6 +79,7 @@ class Toxicity:
                 chars += len(texts[end] or "")
                 end += 1
             out[at:end] = self._block(texts[at:end])
+            pa.default_memory_pool().release_unused()
             at = end
         return out
 
