@@ -128,3 +128,22 @@ def test_seeded_ledger_skips_completed_and_retries_running(spark, scratch_dir):
     loaded = rows_of_run(spark, scratch_dir, SESSIONS, result.run)
     assert sorted(r.id for r in loaded.collect()) == [2, 3]
     assert current(spark, scratch_dir)["customer_sessions_001.json"].rows_loaded == 1
+
+
+def test_a_load_that_starts_during_another_takes_its_own_number(spark, scratch_dir, monkeypatch):
+    lines = lines_df(spark, {"customer_sessions_001.json": [ev(1, 10), ev(2, 10)]})
+    runs = []
+    claim = ledger.claim_run
+
+    def claim_while_another_load_runs(spark, root):
+        own = claim(spark, root)
+        runs.append(own)
+        if len(runs) == 1:  # the second load runs whole before the first has picked its files
+            load_dataset(spark, lines, SESSIONS, root)
+        return own
+
+    monkeypatch.setattr(ledger, "claim_run", claim_while_another_load_runs)
+    load_dataset(spark, lines, SESSIONS, scratch_dir)
+    assert runs == [1, 2]
+    assert sorted(r.id for r in bronze.read_completed(spark, scratch_dir, SESSIONS).collect()) == [1, 2]
+    assert current(spark, scratch_dir)["customer_sessions_001.json"].status == ledger.COMPLETED
