@@ -19,6 +19,8 @@ Commands:
   each mart changed; exits 1 if a file was rejected or a check failed.
 * ``compact --root DIR``                  rewrite the state tables in one piece, after
   many refreshes.
+* ``verify  --landing DIR --root DIR``   compare the landing folder with what was loaded; prints
+  every file that is not in order, and exits 1 if events were lost silently.
 * ``report  --root DIR --name NAME [--year Y --status S]``  print all rows of one
   dashboard report over the built marts, as tab-separated text with a header.
 """
@@ -31,10 +33,10 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.plans import build, reports, staging
-from cartwheel.sinks import bronze, loader, models, state
+from cartwheel.plans import audits, build, reports, staging
+from cartwheel.sinks import bronze, ledger, loader, models, state
 from cartwheel.sources.datasets import DATASETS, PROFILES, SESSIONS, read_declarations
-from cartwheel.sources.lines import read_landing_lines
+from cartwheel.sources.lines import list_landing_folder, read_landing_lines
 
 _MART_OF_REPORT = {
     "customer": "customer_summary",
@@ -82,9 +84,10 @@ def main(argv: list[str] | None = None) -> int:
     for name in ("build", "compact"):
         p = sub.add_parser(name)
         p.add_argument("--root", required=True)
-    p = sub.add_parser("refresh")
-    p.add_argument("--landing", required=True)
-    p.add_argument("--root", required=True)
+    for name in ("refresh", "verify"):
+        p = sub.add_parser(name)
+        p.add_argument("--landing", required=True)
+        p.add_argument("--root", required=True)
     p = sub.add_parser("report")
     p.add_argument("--root", required=True)
     p.add_argument("--name", required=True)
@@ -116,6 +119,15 @@ def main(argv: list[str] | None = None) -> int:
         for kind in state.STATE_KINDS:
             state.StateTable(spark, state.state_path(args.root, kind), kind).compact()
         return 0
+    if args.command == "verify":
+        files = audits.verify_loads(
+            list_landing_folder(spark, args.landing), ledger.current(spark, args.root), {"landing": read_landing_lines(spark, args.landing)}
+        )
+        found = files.where("finding != 'ok'").persist()
+        print_rows(found.orderBy("file_name"))
+        lost = not found.where(F.col("finding").isin(*audits.SILENT_LOSSES)).isEmpty()
+        found.unpersist()
+        return 1 if lost else 0
     if args.command == "refresh":
         results = loader.load_landing_folder(spark, args.landing, args.root, raise_on_failure=False)
         report = models.refresh(spark, args.root)

@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.plans import audits, build, insights, journeys, reports
+from cartwheel.plans import audits, build, customers, insights, journeys, reports
 from cartwheel.plans.models import ModelSet
 from cartwheel.sinks import bronze, ledger, loader, state
 from cartwheel.sinks import models as stored_models
@@ -253,7 +253,7 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_product_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.approx_product_reach(int_session_cart_items(spark, data_dir))
+    return insights.approx_product_reach(insights.product_buyer_sketches(int_session_cart_items(spark, data_dir)))
 
 
 # Landing folder, load and conform audits.
@@ -270,6 +270,10 @@ def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.pending_files(landing_files(spark, data_dir), ingestion_runs(spark, data_dir))
 
 
+def verify_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.verify_loads(landing_files(spark, data_dir), ingestion_runs(spark, data_dir), _lines_by_dataset(spark, data_dir))
+
+
 def quarantine_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.quarantine_bad_files(_lines_by_dataset(spark, data_dir))
 
@@ -418,3 +422,21 @@ def session_stage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.products_bought_together(stg_customer_sessions(spark, data_dir))
+
+
+# Customers and stores.
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = models(spark, data_dir)
+    folder = new_run_dir(spark, "buyers")
+    customers.buyers(m.stg_customer_sessions, m.stg_profiles).write.parquet(folder)
+    return customers.customer_segments(spark.read.parquet(folder))
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_retention(stg_customer_sessions(spark, data_dir))
+
+
+def store_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = models(spark, data_dir)
+    return customers.store_performance(m.bronze_sessions, m.stg_profiles)

@@ -65,6 +65,39 @@ def pending_files(landing: DataFrame, runs: DataFrame) -> DataFrame:
     return pending.select("dataset", "file_name", reason.alias("reason"))
 
 
+#: Findings of :func:`verify_loads` that mean delivered events may be lost without any load failing.
+SILENT_LOSSES = ("file gone", "changed since load", "rows differ")
+
+
+def verify_loads(landing: DataFrame, runs: DataFrame, lines_by_dataset: dict[str, DataFrame]) -> DataFrame:
+    """Whether all that was delivered is also loaded: one row for each file that the ledger knows or
+    that a load would pick up, with the first ``finding`` that applies, or ``ok``.
+
+    A file that is COMPLETED never loads again, so one that was changed or cut since, or whose rows
+    don't add up, loses events silently; see :data:`SILENT_LOSSES`."""
+    loadable = (F.col("size_bytes") > 0) & _dataset_of(F.col("path")).isNotNull()
+    files = landing.select(F.col("path").alias("file_name"), F.col("modified_at").cast("timestamp_ntz").alias("modified_at"), loadable.alias("loadable"))
+    ledger = runs.select(F.col("filename").alias("file_name"), F.col("status").alias("ledger_status"),
+                         F.col("started_at").cast("timestamp_ntz").alias("started_at"), "rows_loaded", F.lit(True).alias("known"))
+    delivered = _union([lines.select(F.col("source_file").alias("file_name")) for lines in lines_by_dataset.values()])
+    delivered = delivered.groupBy("file_name").agg(F.count(F.lit(1)).alias("_lines"))
+    named = F.lit(None).cast("string")
+    for spec in DATASETS:
+        named = F.when(F.col("file_name").startswith(spec.prefix), F.lit(spec.name)).otherwise(named)
+    finding = (
+        F.when(~F.col("ledger_status").eqNullSafe("COMPLETED"), "not loaded")
+        .when(F.col("loadable").isNull(), "file gone")
+        .when(F.col("modified_at") > F.col("started_at"), "changed since load")
+        .when(~F.col("rows_loaded").eqNullSafe(F.col("lines_delivered")), "rows differ")
+        .otherwise("ok")
+    )
+    return (
+        files.join(ledger, "file_name", "full").where(F.col("known") | F.col("loadable")).join(delivered, "file_name", "left")
+        .withColumn("lines_delivered", F.coalesce("_lines", F.lit(0)).cast("bigint"))
+        .select("file_name", named.alias("dataset"), "ledger_status", F.col("rows_loaded").cast("bigint").alias("rows_loaded"), "lines_delivered", finding.alias("finding"))
+    )
+
+
 def quarantine_bad_files(lines_by_dataset: dict[str, DataFrame]) -> DataFrame:
     """Export files holding lines that are not one JSON object each."""
     frames = []

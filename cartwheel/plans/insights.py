@@ -259,15 +259,23 @@ def approx_order_value_quantiles(stg_sessions: DataFrame, accuracy: int = 10000)
     )
 
 
-def approx_product_reach(cart_items: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct identified buyers per SKU, and exact cart lines."""
-    lines = cart_items.where(F.col("sku").isNotNull())
-    return lines.groupBy("sku").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("est_buyers"),
-        F.count(F.lit(1)).alias("lines"),
+def product_buyer_sketches(cart_items: DataFrame) -> DataFrame:
+    """Per order year and SKU: cart lines, and a sketch of the identified customers who bought it.
+
+    Sketches of a year can be stored and merged later with those of other years, so old years need
+    no second reading.  A sketch grows with the customers it has seen, up to 16 KB; most SKUs need
+    a few bytes for each."""
+    return _lines(cart_items.where(F.col("sku").isNotNull())).groupBy("order_year", "sku").agg(
+        F.hll_sketch_agg("customer_id", 14).alias("buyers"), F.count(F.lit(1)).alias("lines")
     )
 
 
+def approx_product_reach(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct identified buyers per SKU, within 1 % as a rule, and exact cart lines, from
+    the :func:`product_buyer_sketches` of any years."""
+    return sketches.groupBy("sku").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("buyers")).cast("double").alias("est_buyers"), F.sum("lines").alias("lines")
+    )
 
 
 def product_returns(cart_items: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
