@@ -9,6 +9,8 @@ to the declared types; unknown keys are dropped and no line is lost to a cast.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,29 +19,22 @@ from cartwheel.functions.casts import conform, to_json_text
 from cartwheel.sources.datasets import DatasetSpec
 from cartwheel.sources.lines import dataset_lines
 
-CORRUPT = "_corrupt_record"
-
-# Validation parse: only the corrupt-record column, so the parser checks the
-# line's syntax without building any value.  Single quotes and NaN are no JSON.
-_VALIDATION_SCHEMA = T.StructType([T.StructField(CORRUPT, T.StringType())])
-_VALIDATION_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT,
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-}
+# Validation parse: only the end mark is read, so the parser checks the line's
+# syntax without building its values.  Single quotes and NaN are no JSON.
+_END_KEY, _END_MARK = "end of line", uuid.uuid4().hex
+_VALIDATION_SCHEMA = T.ArrayType(T.StructType([T.StructField(_END_KEY, T.StringType())]))
+_VALIDATION_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:
     """Adds ``bad``: the line is not exactly one JSON object.
 
-    The parser stops at the end of the first value, so the line is parsed as a part
-    of a larger object, which breaks if anything else follows.  A second value after
-    a comma would still fit in, hence the count."""
+    The parser stops at the end of the first value, so the line is parsed as the first
+    element of an array, and an end mark that no line can know must be the second."""
     line = F.col("line")
-    check = F.from_json(F.concat(F.lit('{"v":'), line, F.lit(',"e":1}')), _VALIDATION_SCHEMA, _VALIDATION_OPTIONS)
-    one_value = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
-    good = line.rlike(r"^\s*\{") & check.isNotNull() & check[CORRUPT].isNull() & one_value
+    parsed = F.from_json(F.concat(F.lit("["), line, F.lit(f',{{"{_END_KEY}":"{_END_MARK}"}}]')), _VALIDATION_SCHEMA, _VALIDATION_OPTIONS)
+    ends = F.transform(parsed, lambda x: F.coalesce(x[_END_KEY], F.lit("")))
+    good = line.rlike(r"^\s*\{") & (F.size(ends) == 2) & (F.element_at(ends, -1) == _END_MARK)
     return lines.withColumn("bad", ~F.coalesce(good, F.lit(False)))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.sinks import bronze, ledger
 from cartwheel.sinks.loader import LoadFailed, load_dataset, rows_of_run, run_ingestion
+from cartwheel.sources.conform import validate_lines
 from cartwheel.sources.datasets import PROFILES, SESSIONS
 from tests.feeds import lines_df
 
@@ -147,3 +148,14 @@ def test_a_load_that_starts_during_another_takes_its_own_number(spark, scratch_d
     assert runs == [1, 2]
     assert sorted(r.id for r in bronze.read_completed(spark, scratch_dir, SESSIONS).collect()) == [1, 2]
     assert current(spark, scratch_dir)["customer_sessions_001.json"].status == ledger.COMPLETED
+
+
+def test_a_line_is_good_if_it_is_one_object(spark):
+    good = ['{"id":1}', ' {"id":1}\t', "{}", '{"end of line":"x"}', '{"end of line":5}']
+    # Made-up broken lines.
+    bad = [
+        "", "5", "[]", '{"id":1', '{"id":1}x', '{"id":1},', '{"id":1},{"id":2}', '{"id":1},"x":2', '{"id":1}]', '{"id":1},{"end of line":"x"}]',
+        '{"id":1}],[{"id":2}', "{'id':1}", '{"id":NaN}', '{"id":1}}',
+    ]
+    found = {r.line: r.bad for r in validate_lines(lines_df(spark, {"a.json": good + bad})).collect()}
+    assert found == dict.fromkeys(good, False) | dict.fromkeys(bad, True)
