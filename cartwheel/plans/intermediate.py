@@ -35,10 +35,10 @@ def cart_lines(cartitems: Column) -> Column:
 
     Each element is parsed on its own (one odd element never blanks the
     others), once; its product attributes object is parsed once more; the two
-    are then zipped into one typed struct per line."""
-    lines, products = json_objects(cartitems, CART_LINE_KEYS, "attributes", PRODUCT_ATTRIBUTE_KEYS)
+    then make one typed struct per line."""
 
-    def typed(line: Column, product: Column) -> Column:
+    def typed(element: Column) -> Column:
+        line, product = element["outer"], element["inner"]
         return F.struct(
             line["sku"].alias("sku"),
             product["ProductName"].alias("product_name"),
@@ -54,31 +54,32 @@ def cart_lines(cartitems: Column) -> Column:
             to_integer(line["position"], "int").alias("line_position"),
         )
 
-    return F.zip_with(lines, products, typed)
+    return F.transform(json_objects(cartitems, CART_LINE_KEYS, "attributes", PRODUCT_ATTRIBUTE_KEYS), typed)
 
 
 def cart_totals(cartitems: Column) -> Column:
     """Per-session totals of a ``cartitems`` JSON, computed in the row (no
     shuffle) from a parse of each element's quantity and price only:
     ``n_lines``; ``quantity`` and ``revenue`` sum the non-NULL values (NULL when
-    there are none).  Casts are those of the cart-line model."""
-    parsed, _ = json_objects(cartitems, ("quantity", "price"))
+    there are none).  Casts are those of the cart-line model.
+
+    One pass gives all three, since each further use of the parsed elements would parse
+    them again."""
     typed = F.transform(
-        parsed, lambda e: F.struct(to_integer(e["quantity"], "int").alias("q"), to_double(e["price"]).alias("p"))
+        json_objects(cartitems, ("quantity", "price")), lambda e: F.struct(to_integer(e["quantity"], "int").alias("q"), to_double(e["price"]).alias("p"))
     )
     amounts = F.transform(typed, lambda a: F.struct(a["q"].alias("q"), line_revenue(a["q"], a["p"]).alias("r")))
-    qty = F.aggregate(
-        amounts,
-        F.lit(None).cast("bigint"),
-        lambda acc, a: F.when(a["q"].isNull(), acc).otherwise(F.coalesce(acc, F.lit(0).cast("bigint")) + a["q"]),
-    )
-    rev = F.aggregate(
-        amounts,
-        F.lit(None).cast("double"),
-        lambda acc, a: F.when(a["r"].isNull(), acc).otherwise(F.coalesce(acc, F.lit(0.0)) + a["r"]),
-    )
-    n = F.when(amounts.isNull(), F.lit(0)).otherwise(F.size(amounts))
-    return F.struct(n.cast("bigint").alias("n_lines"), qty.alias("quantity"), rev.alias("revenue"))
+    none = F.struct(F.lit(0).cast("bigint").alias("n_lines"), F.lit(None).cast("bigint").alias("quantity"), F.lit(None).cast("double").alias("revenue"))
+
+    def add(total: Column, value: Column) -> Column:
+        return F.when(value.isNull(), total).otherwise(F.coalesce(total, F.lit(0)) + value)
+
+    def with_line(acc: Column, a: Column) -> Column:
+        return F.struct(
+            (acc["n_lines"] + 1).alias("n_lines"), add(acc["quantity"], a["q"]).alias("quantity"), add(acc["revenue"], a["r"]).alias("revenue")
+        )
+
+    return F.coalesce(F.aggregate(amounts, none, with_line), none)
 
 
 def int_session_cart_items(stg_sessions: DataFrame) -> DataFrame:

@@ -27,3 +27,10 @@ def test_strings_that_hold_objects_have_no_fields(spark):
     tea, nothing = ("A", "Tea", 2, 1.5), (None, None, None, None)
     assert seen == [[nothing, tea], [nothing], [("A", None, 2, 1.5), nothing, nothing, nothing], [tea, nothing, tea], None, [], None]
     assert [tuple(r.t) for r in rows] == [(2, 2, 3.0), (1, None, None), (4, 2, 3.0), (3, 4, 6.0), (0, None, None), (0, None, None), (0, None, None)]
+
+
+def test_each_cart_is_parsed_once(spark, capsys):
+    carts = spark.createDataFrame([("[]",)], "cart string")
+    for column, parses in ((cart_lines(F.col("cart")), 4), (cart_totals(F.col("cart")), 3)):
+        carts.select(column.alias("out")).explain()
+        assert capsys.readouterr().out.count("from_json(") == parses
