@@ -41,6 +41,8 @@ PLACES = pa.struct([("first_row", pa.int64()), ("texts", pa.int64()), ("size", p
 END = np.uint64(1)
 #: Training tokens of a shard.  A last word with over a quarter of them is split by the word before it.
 SHARD_TOKENS = 1_000_000
+#: Characters of text that are read at a time.
+BLOCK_CHARS = 4_000_000
 #: Texts whose sums a task keeps before it passes them on.
 OPEN_TEXTS = 10_000_000
 
@@ -166,8 +168,9 @@ def merged(places: list[Places]) -> Iterator[tuple[np.ndarray, np.ndarray, np.nd
         while upto < len(places) and size < 2 * SHARD_TOKENS:
             size += places[upto].size
             upto += 1
-        before, classes, trained = (np.concatenate(x, axis=-1) for x in zip(*(p.unpack() for p in places[at:upto])))
-        yield hash_features(before), classes, trained
+        unpacked = (p.unpack() for p in places[at:upto])
+        # Hashing takes several times the memory of its result, so it is done for one block of texts at a time.
+        yield tuple(np.concatenate(x, axis=-1) for x in zip(*((hash_features(before), *rest) for before, *rest in unpacked)))
         at = upto
 
 
@@ -189,7 +192,10 @@ def score_shard(places: list[Places]) -> np.ndarray:
     size = count_features(hashes[:, trained] for hashes, _, trained in read()) + 1
     weights, squares = np.zeros((size, CLASSES), np.float32), np.zeros(size, np.float32)
     for hashes, classes, trained in read():
-        gradient_steps(weights, squares, feature_rows(hashes[:, trained], size), classes[trained])
+        learnt = np.flatnonzero(trained)
+        for at in range(0, len(learnt), BATCH):
+            own = learnt[at : at + BATCH]
+            gradient_steps(weights, squares, feature_rows(hashes[:, own], size), classes[own])
     logs = []
     for hashes, classes, _ in read():
         for at in range(0, len(classes), BATCH):
@@ -203,10 +209,12 @@ def count_tokens(texts: DataFrame, folder: str) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch["text"]):
+            for block in blocks(batch["text"], BLOCK_CHARS):
                 tokens, classes, _ = read_tokens(block)
                 token, first, count = np.unique(tokens, return_index=True, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(token.view(np.int64)), pa.array(classes[first].astype(np.int32)), pa.array(count)], ["token", "class", "count"])
+                # Workers live on after their task, and would keep this memory beside what later steps need.
+                pa.default_memory_pool().release_unused()
 
     counts = texts.mapInArrow(count, "token long, class int, count long").groupBy("token", "class").agg(F.sum("count").alias("count"))
     counts.write.parquet(f"{folder}/counts")
@@ -268,7 +276,7 @@ def score_texts(docs: DataFrame, trained: Column, folder: str, key: str = "doc_i
         rank[np.argsort(-count, kind="stable")] = np.arange(1, len(known) + 1)
         for batch in batches:
             at = 0
-            for block in blocks(batch["text"]):
+            for block in blocks(batch["text"], BLOCK_CHARS):
                 tokens, classes, bounds = read_tokens(block)
                 different, back = np.unique(tokens.view(np.int64), return_inverse=True)
                 place = np.minimum(np.searchsorted(known, different), max(len(known) - 1, 0))
@@ -303,6 +311,7 @@ def score_texts(docs: DataFrame, trained: Column, folder: str, key: str = "doc_i
                      pa.nulls(len(packed), text.type), pa.array([vars(p) for _, p in packed], PLACES)],
                     ["shard", "row", "text", "places"],
                 )
+                pa.default_memory_pool().release_unused()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
@@ -314,6 +323,7 @@ def score_texts(docs: DataFrame, trained: Column, folder: str, key: str = "doc_i
                 own = np.bincount(p.text_of_place(), logs[at : at + p.size], p.texts)
                 sums[p.first_row] = sums[p.first_row] + own if p.first_row in sums else own
                 at += p.size
+            pa.default_memory_pool().release_unused()
 
         def summed() -> Iterator[pa.RecordBatch]:
             for first_row, own in sums.items():
@@ -324,15 +334,16 @@ def score_texts(docs: DataFrame, trained: Column, folder: str, key: str = "doc_i
             is_text, kind = pc.is_valid(batch["text"]), batch["text"].type
             texts = batch.filter(is_text)
             yield pa.RecordBatch.from_arrays([texts["row"], texts["text"], pa.nulls(len(texts), pa.binary())], ["row", "text", "sums"])
-            others = batch.filter(pc.invert(is_text))
-            for number, own in zip(others["shard"].to_pylist(), others["places"].to_pylist()):
+            # Places are most of a batch: only those of the open shard are copied.
+            for n in np.flatnonzero(~is_text.to_numpy(zero_copy_only=False)):
+                number = batch["shard"][n].as_py()
                 if places and number != shard:
                     add()
                     places = []
                     if sum(map(len, sums.values())) > OPEN_TEXTS:
                         yield from summed()
                 shard = number
-                places.append(Places(**own))
+                places.append(Places(**batch["places"][n].as_py()))
         if places:
             add()
             yield from summed()

@@ -45,12 +45,12 @@ SPANS = "array<struct<begin: long, end: long>>"
 SPANS_ARROW = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))
 
 
-def blocks(texts: pa.Array) -> Iterator[pa.Array]:
-    """Slices of ``texts`` of a bounded number of characters, or single long texts."""
+def blocks(texts: pa.Array, chars: int = BLOCK_CHARS) -> Iterator[pa.Array]:
+    """Slices of ``texts`` of at most ``chars`` characters, or single long texts."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
     at = 0
     while at < len(texts):
-        upto = max(int(np.searchsorted(ends, (ends[at - 1] if at else 0) + BLOCK_CHARS)), at + 1)
+        upto = max(int(np.searchsorted(ends, (ends[at - 1] if at else 0) + chars)), at + 1)
         yield texts[at:upto]
         at = upto
 

@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -99,3 +100,18 @@ def test_scores_over_many_shards(make_docs, run_dir, odd_texts, monkeypatch):
         at = range(bounds[r["key"]], bounds[r["key"] + 1])
         score = sum(math.log10((words[int(tokens[n])] + 0.5) / (in_class[int(classes[n])] + 0.5 * (different[int(classes[n])] + 1))) - 1 for n in at)
         assert math.isclose(r["score"], score, rel_tol=1e-9)
+
+
+def test_a_shard_takes_little_memory_beside_its_weights():
+    """Made-up places of few words, so that the weights are small."""
+    rng = np.random.default_rng(6)
+    before, classes = rng.integers(1, 20, (3, 50_000)).astype(np.uint32), rng.integers(0, CLASSES, 50_000)
+    packed = [p for _, p in maxent.pack_places(before, classes, np.array([True]), np.array([0, 50_000]), np.zeros(50_000, np.uint8), 0)]
+    places = packed * 20
+    tracemalloc.start()
+    try:
+        assert len(maxent.score_shard(places)) == 1_000_000
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 80 * 1_000_000
