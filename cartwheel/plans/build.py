@@ -101,6 +101,15 @@ def load_models(spark: SparkSession, target: str) -> dict[str, DataFrame]:
     return {name: read_model(spark, target, name, _COLUMNS[name], schemas[name]) for name in MODEL_NAMES}
 
 
+def write_totals(sessions: DataFrame, target: str) -> DataFrame:
+    """Write what the marts need of each session, with its cart totals, so that the carts are parsed
+    for these once and not by each mart."""
+    path = f"{target}/session_totals"
+    totals = marts.sessions_with_totals(sessions).select("customer_id", "channel", "order_year", "order_status", "_t")
+    totals.write.mode("overwrite").parquet(path)
+    return sessions.sparkSession.read.schema(totals.schema).parquet(path)
+
+
 def build_models(
     spark: SparkSession, bronze_sessions: DataFrame, bronze_profiles: DataFrame, target: str, measured: Measured | None = None
 ) -> dict[str, DataFrame]:
@@ -128,13 +137,14 @@ def build_from_staging(
 
     sessions = write("stg_customer_sessions", stg_sessions)
     profiles = write("stg_profiles", stg_profiles)
+    totals = write_totals(sessions, target)
     cart = write("int_session_cart_items", intermediate.int_session_cart_items(sessions))
     discounts = write("int_session_discounts", intermediate.int_session_discounts(sessions))
     write("int_customer_active_offers", intermediate.int_customer_active_offers(profiles))
-    write("customer_summary", marts.customer_summary(profiles, sessions))
+    write("customer_summary", marts.customer_summary(profiles, totals))
     write("customer_product_summary", marts.customer_product_summary(cart))
     write("product_sales_summary", marts.product_sales_summary(cart))
-    write("channel_sales_summary", marts.channel_sales_summary(sessions))
+    write("channel_sales_summary", marts.channel_sales_summary(totals))
     write("discount_summary", marts.discount_summary(discounts))
     write_schemas(spark, target, {name: df.schema for name, df in built.items()})
     return {name: built[name].select(*_COLUMNS[name]) for name in MODEL_NAMES}

@@ -40,7 +40,10 @@ DISCOUNT_SUMMARY_COLUMNS = (
 
 
 def sessions_with_totals(stg_sessions: DataFrame) -> DataFrame:
-    """Current sessions with ``order_year`` and in-row cart totals ``_t``."""
+    """Current sessions with ``order_year`` and in-row cart totals ``_t``; sessions that have these
+    already are returned as they are."""
+    if "_t" in stg_sessions.columns:
+        return stg_sessions
     return stg_sessions.select(
         "*",
         order_year(F.col("created_at")).alias("order_year"),

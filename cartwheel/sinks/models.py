@@ -64,8 +64,12 @@ def mart_changes(before: dict[str, DataFrame] | None, after: dict[str, DataFrame
 
     def counted(mart: str, keys: tuple[str, ...]) -> DataFrame:
         now = after[mart].select(*keys, F.lit(0).alias("old"), F.lit(1).alias("new"))
-        rows = now if before is None else now.unionAll(before[mart].select(*keys, F.lit(1), F.lit(0)))
-        per_key = rows.groupBy(*keys).agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
+        if before is None:
+            # A mart has one row for each key, so all keys are new and need not be brought together.
+            per_key = now
+        else:
+            rows = now.unionAll(before[mart].select(*keys, F.lit(1), F.lit(0)))
+            per_key = rows.groupBy(*keys).agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
         return per_key.groupBy("order_year").agg(
             F.sum("old").alias("rows_before"), F.sum("new").alias("rows_after"),
             F.count_if(F.col("old") == 0).alias("keys_added"), F.count_if(F.col("new") == 0).alias("keys_removed"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cartwheel.plans import build
+from cartwheel.plans import build, marts
 from cartwheel.plans.models import MODEL_NAMES, ModelSet
 from cartwheel.sinks import models, versions
 from cartwheel.sinks.loader import run_ingestion
@@ -72,3 +72,13 @@ def test_refresh_survives_crashes_and_reports_what_changed(spark, scratch_dir, m
     again = models.refresh(spark, scratch_dir)
     assert again.version == 2
     assert {(r.mart, r.order_year): tuple(r)[2:] for r in again.changes.collect()} == {k: (v[1], v[1], 0, 0) for k, v in changes.items() if v[1]}
+
+
+def test_carts_are_added_up_once_and_a_first_version_has_only_new_keys(spark, scratch_dir, monkeypatch):
+    feed, parsed, real = ModelSet.from_lines(*golden(spark)), [], marts.cart_totals
+    monkeypatch.setattr(marts, "cart_totals", lambda cart: parsed.append(cart) or real(cart))
+    built = build.build_models(spark, feed.bronze_sessions, feed.bronze_profiles, scratch_dir)
+    assert len(parsed) == 1
+    nothing = {name: table.limit(0) for name, table in built.items()}
+    first = models.mart_changes(None, built).collect()
+    assert first and not diff_bags(first, models.mart_changes(nothing, built).collect())
